@@ -62,3 +62,34 @@ def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 def sale_fields(*names: str) -> list[tuple[str, T.DataType]]:
     return [(n, SALE_TYPES[n]) for n in names]
+
+
+def _ids(*names: str) -> list[tuple[str, T.DataType]]:
+    return [(n, LONG) for n in names]
+
+
+# Declared schemas of the stored snowflake tables (all columns nullable; the checks enforce keys).
+WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
+    "dim_supplier": struct_of(*_ids("supplier_id"), *sale_fields(
+        "supplier_name", "supplier_contact", "supplier_email", "supplier_phone", "supplier_address",
+        "supplier_city", "supplier_country")),
+    "dim_customer": struct_of(*_ids("customer_id"), *sale_fields(
+        "customer_first_name", "customer_last_name", "customer_age", "customer_email", "customer_country",
+        "customer_postal_code", "customer_pet_type", "customer_pet_name", "customer_pet_breed")),
+    "dim_seller": struct_of(*_ids("seller_id"), *sale_fields(
+        "seller_first_name", "seller_last_name", "seller_email", "seller_country", "seller_postal_code")),
+    "dim_store": struct_of(*_ids("store_id"), *sale_fields(
+        "store_name", "store_location", "store_city", "store_state", "store_country", "store_phone",
+        "store_email")),
+    "dim_product": struct_of(*_ids("product_id"), *sale_fields(
+        "product_name", "product_category", "product_price", "product_quantity", "pet_category",
+        "product_weight", "product_color", "product_size", "product_brand", "product_material",
+        "product_description", "product_rating", "product_reviews", "product_release_date",
+        "product_expiry_date"), *_ids("supplier_id")),
+    "dim_date": struct_of(("date_id", LONG), ("sale_date", T.DateType()), ("day_of_week", INT),
+                          ("day_name", TEXT), ("month", INT), ("month_name", TEXT), ("quarter", INT),
+                          ("year", INT), ("is_weekend", T.BooleanType())),
+    "fact_sales": struct_of(("sale_id", LONG), ("sale_date", T.DateType()),
+                            *_ids("date_id", "customer_id", "seller_id", "product_id", "store_id"),
+                            ("sale_quantity", INT), ("sale_total_price", MONEY)),
+}
