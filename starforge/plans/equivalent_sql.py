@@ -10,6 +10,7 @@ broken the same way on both sides (arrival order ``_seq``, then the entity id).
 from __future__ import annotations
 
 from starforge.plans.dimensions import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, DimensionSpec
+from starforge.schemas import SALE_NAMES
 
 SALE_DATE_SQL = ("CASE WHEN regexp_full_match({e}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
                  "THEN CAST(try_strptime({e}, '%m/%d/%Y') AS DATE) END")
@@ -426,3 +427,36 @@ GLOBAL_RANK_SQL = """
 SELECT sale_customer_id, total, CAST(rank() OVER (ORDER BY total DESC NULLS LAST) AS BIGINT) AS rank
 FROM (SELECT sale_customer_id, CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS total
       FROM pet_sales GROUP BY sale_customer_id) AS g"""
+
+# Decoding the sales topic.
+def _decoded_messages() -> str:
+    fields = ",\n  ".join(f"CASE WHEN ok THEN json_extract_string(msg_value, '$.{n}') END AS {n}" for n in SALE_NAMES)
+    return (f"WITH m AS (SELECT msg_seq, msg_key, msg_value, CASE WHEN json_valid(msg_value) "
+            f"THEN json_type(msg_value) = 'OBJECT' ELSE false END AS ok FROM sale_messages)\n"
+            f"SELECT msg_seq, msg_key,\n  {fields}\nFROM m WHERE ok")
+
+
+JSON_DECODE_SQL = _decoded_messages()
+
+
+def _int_text(x: str) -> str:
+    return f"(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
+
+
+def _decimal_text(x: str) -> str:
+    return (f"(regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"AND TRY_CAST({x} AS DECIMAL(10,2)) IS NOT NULL)")
+
+
+_INTS = ("sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity")
+_MONEY = ("product_price", "sale_total_price")
+
+TYPED_DECODE_SQL = (
+    f"WITH d AS ({JSON_DECODE_SQL})\nSELECT msg_seq, "
+    + ", ".join(f"CASE WHEN {_int_text(c)} THEN CAST({c} AS INTEGER) END AS {c}" for c in _INTS) + ", "
+    + ", ".join(f"CASE WHEN {_decimal_text(c)} THEN CAST({c} AS DECIMAL(10,2)) END AS {c}" for c in _MONEY) + ", "
+    + f"{valid_date('sale_date')} AS sale_date, "
+    + " AND ".join([f"({c} IS NULL OR coalesce({_int_text(c)}, false))" for c in _INTS]
+                   + [f"({c} IS NULL OR coalesce({_decimal_text(c)}, false))" for c in _MONEY]
+                   + [f"(sale_date IS NULL OR {valid_date('sale_date')} IS NOT NULL)"])
+    + " AS is_valid FROM d")

@@ -67,32 +67,69 @@ def _person(table: str, id_text: str, id_col: str, prefix: str) -> StreamDimensi
          (f"{prefix}_country", F.col(f"{prefix}_country"))))
 
 
-CUSTOMER = _person("dim_customer", "sale_customer_id", "customer_id", "customer")
-SELLER = _person("dim_seller", "sale_seller_id", "seller_id", "seller")
-PRODUCT = StreamDimension(
-    "dim_product", _given("sale_product_id"),
-    is_int_text("sale_product_id") & (F.col("product_price").isNull() | F.coalesce(is_decimal_text("product_price"), F.lit(False))),
-    "sale_product_id is not an integer or product_price is not a number", ("product_id",),
-    (("product_id", int_from_text("sale_product_id")), ("product_name", F.col("product_name")),
-     ("product_category", F.col("product_category")), ("product_price", decimal_from_text("product_price"))))
-STORE = StreamDimension(
-    "dim_store", _given("store_name"), F.col("store_city").isNotNull(), "store_city is missing",
-    ("store_name", "city"),
-    (("store_name", F.col("store_name")), ("city", F.col("store_city")), ("country", F.col("store_country"))))
+def _customer() -> StreamDimension:
+    return _person("dim_customer", "sale_customer_id", "customer_id", "customer")
 
+
+def _seller() -> StreamDimension:
+    return _person("dim_seller", "sale_seller_id", "seller_id", "seller")
+
+
+def _product() -> StreamDimension:
+    price_ok = F.col("product_price").isNull() | F.coalesce(is_decimal_text("product_price"), F.lit(False))
+    return StreamDimension(
+        "dim_product", _given("sale_product_id"), is_int_text("sale_product_id") & price_ok,
+        "sale_product_id is not an integer or product_price is not a number", ("product_id",),
+        (("product_id", int_from_text("sale_product_id")), ("product_name", F.col("product_name")),
+         ("product_category", F.col("product_category")), ("product_price", decimal_from_text("product_price"))))
+
+
+def _store() -> StreamDimension:
+    return StreamDimension(
+        "dim_store", _given("store_name"), F.col("store_city").isNotNull(), "store_city is missing",
+        ("store_name", "city"),
+        (("store_name", F.col("store_name")), ("city", F.col("store_city")), ("country", F.col("store_country"))))
+
+
+# The dimensions by table name; specs hold Column expressions, so they are built on use.
+CUSTOMER, PRODUCT, SELLER, STORE = "dim_customer", "dim_product", "dim_seller", "dim_store"
+_SPECS = {CUSTOMER: _customer, PRODUCT: _product, SELLER: _seller, STORE: _store}
 DIMENSIONS = (CUSTOMER, PRODUCT, SELLER, STORE)
 
+
+def spec(table: str) -> StreamDimension:
+    return _SPECS[table]()
+
+
 _FACT_IDS = ("sale_customer_id", "sale_seller_id", "sale_product_id")
-FACT_PRESENT = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (*_FACT_IDS, "sale_date")])
-FACT_CONVERTS = (functools.reduce(lambda a, b: a & b, [is_int_text(c) for c in _FACT_IDS])
-                 & parse_sale_date("sale_date").isNotNull()
-                 & (F.col("sale_quantity").isNull() | F.coalesce(is_int_text("sale_quantity"), F.lit(False)))
-                 & (F.col("sale_total_price").isNull() | F.coalesce(is_decimal_text("sale_total_price"), F.lit(False))))
-FACT_VALUES = (("customer_id", int_from_text("sale_customer_id")), ("seller_id", int_from_text("sale_seller_id")),
-               ("product_id", int_from_text("sale_product_id")), ("store_name", F.col("store_name")),
-               ("city", F.col("store_city")), ("quantity", int_from_text("sale_quantity")),
-               ("total_amount", decimal_from_text("sale_total_price")), ("sale_date", parse_sale_date("sale_date")))
-FACT_COLUMNS = ["sale_id", *[n for n, _ in FACT_VALUES]]
+
+
+def _all(conds: list[Column]) -> Column:
+    return functools.reduce(lambda a, b: a & b, conds)
+
+
+def fact_present() -> Column:
+    return _all([F.col(c).isNotNull() for c in (*_FACT_IDS, "sale_date")])
+
+
+def fact_converts() -> Column:
+    return (_all([is_int_text(c) for c in _FACT_IDS]) & parse_sale_date("sale_date").isNotNull()
+            & (F.col("sale_quantity").isNull() | F.coalesce(is_int_text("sale_quantity"), F.lit(False)))
+            & (F.col("sale_total_price").isNull() | F.coalesce(is_decimal_text("sale_total_price"), F.lit(False))))
+
+
+def fact_values() -> list[Column]:
+    return [int_from_text("sale_customer_id").alias("customer_id"),
+            int_from_text("sale_seller_id").alias("seller_id"),
+            int_from_text("sale_product_id").alias("product_id"),
+            F.col("store_name").alias("store_name"), F.col("store_city").alias("city"),
+            int_from_text("sale_quantity").alias("quantity"),
+            decimal_from_text("sale_total_price").alias("total_amount"),
+            parse_sale_date("sale_date").alias("sale_date")]
+
+
+FACT_COLUMNS = ["sale_id", "customer_id", "seller_id", "product_id", "store_name", "city", "quantity",
+                "total_amount", "sale_date"]
 
 
 class StreamStar:
@@ -130,8 +167,8 @@ class StreamStar:
                 .otherwise(F.lit("not a JSON object")).alias("reason"),
                 F.col("msg_value").alias("raw_value"))]
             raw = staged.select("msg_seq", F.col("msg_value").alias("raw_value"))
-            for dim in DIMENSIONS:
-                rejected.append(self._apply_dimension(decoded, dim, batch_id))
+            for table in DIMENSIONS:
+                rejected.append(self._apply_dimension(decoded, spec(table), batch_id))
             self._apply_upsert(decoded, batch_id)
             rejected.append(self._apply_fact(decoded, batch_id))
             bad = functools.reduce(DataFrame.unionByName, rejected[1:])
@@ -158,26 +195,26 @@ class StreamStar:
                                                     F.lit(dim.reason).alias("reason"))
 
     def _apply_upsert(self, decoded: DataFrame, batch_id: int) -> None:
-        good = decoded.filter(CUSTOMER.present & CUSTOMER.converts).select(
-            *[v.alias(n) for n, v in CUSTOMER.values], "msg_seq")
+        customer = spec(CUSTOMER)
+        good = decoded.filter(customer.present & customer.converts).select(
+            *[v.alias(n) for n, v in customer.values], "msg_seq")
         latest = good.groupBy("customer_id").agg(
-            F.max_by(F.struct(*CUSTOMER.columns, F.col("msg_seq").alias("last_seq")), "msg_seq").alias("r"))
+            F.max_by(F.struct(*customer.columns, F.col("msg_seq").alias("last_seq")), "msg_seq").alias("r"))
         self._write(latest.select("r.*"), "upsert_customer", batch_id)
 
     def _apply_fact(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        applies = decoded.filter(FACT_PRESENT)
-        rows = applies.filter(FACT_CONVERTS).select("msg_seq", *[v.alias(n) for n, v in FACT_VALUES])
+        applies = decoded.filter(fact_present())
+        rows = applies.filter(fact_converts()).select("msg_seq", *fact_values())
         log = self._earlier("fact_log", batch_id)
         offset = 0
         if log is not None:
             offset = log.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
         numbered = number_rows(rows, [F.col("msg_seq")], "__n")
-        fact = numbered.select((F.col("__n") + F.lit(offset)).alias("sale_id"), "msg_seq",
-                               *[n for n, _ in FACT_VALUES])
+        fact = numbered.select((F.col("__n") + F.lit(offset)).alias("sale_id"), "msg_seq", *FACT_COLUMNS[1:])
         self._write(fact, "fact_sales", batch_id)
         written = self.spark.read.parquet(f"{self.path('fact_sales')}/batch_id={batch_id}").count()
         self._write(self.spark.range(1).select(F.lit(written).cast("long").alias("rows")), "fact_log", batch_id)
-        return applies.filter(~FACT_CONVERTS).select(
+        return applies.filter(~fact_converts()).select(
             "msg_seq", F.lit("fact_sales").alias("target"),
             F.lit("ids, sale date, quantity or amount do not convert").alias("reason"))
 
@@ -188,14 +225,15 @@ class StreamStar:
         picked = rows.groupBy(*key).agg(F.max_by(F.struct(*columns), order).alias("r"))
         return picked.select(*[F.col(f"r.{c}").alias(c) for c in columns])
 
-    def dimension(self, dim: StreamDimension) -> DataFrame:
+    def dimension(self, table: str) -> DataFrame:
+        dim = spec(table)
         return self._latest(dim.table, dim.key, dim.columns + ["first_seq"], "first_seq").drop("first_seq")
 
-    def distinct_tuples(self, dim: StreamDimension = CUSTOMER) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"seen_{dim.table}")).drop("batch_id")
+    def distinct_tuples(self, table: str = CUSTOMER) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"seen_{table}")).drop("batch_id")
 
     def latest_customers(self) -> DataFrame:
-        return self._latest("upsert_customer", ("customer_id",), CUSTOMER.columns + ["last_seq"], "last_seq")
+        return self._latest("upsert_customer", ("customer_id",), spec(CUSTOMER).columns + ["last_seq"], "last_seq")
 
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.path("fact_sales")).select(*FACT_COLUMNS)
@@ -204,7 +242,7 @@ class StreamStar:
         return self.spark.read.parquet(self.path("quarantine")).drop("batch_id")
 
     def counts(self) -> DataFrame:
-        tables = {d.table: self.dimension(d) for d in DIMENSIONS}
+        tables = {t: self.dimension(t) for t in DIMENSIONS}
         tables["fact_sales"] = self.fact()
         tables["quarantine"] = self.quarantine()
         parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
