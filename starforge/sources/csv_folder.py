@@ -8,11 +8,12 @@ is one quote and line breaks continue the record. An unquoted empty field is mis
 The reader keeps each record's file and first physical line, which Spark's CSV source does not
 expose, so it works in three Spark steps:
 
-1. each picked file is read whole (``binaryFile``; one task per file, as for any multi-line
-   CSV) and split into numbered physical lines;
-2. a record starts on a line before which the file has an even number of quote characters; a
-   running sum over the file's lines assigns each line to its record, and the lines of a
-   record are joined back. The window and the grouping share one partitioning by file;
+1. the picked files are read with the splittable line reader, so a large file spreads over
+   many tasks; each line keeps its file split and its position inside the split;
+2. a record starts on a line before which the file has an even number of quote characters.
+   Lines and quotes are counted per split, the splits of a file are chained through a small
+   table of one row per split, and every line learns its line number and the first line of
+   its record; the lines of a record are then grouped back together;
 3. each record is counted (commas outside quoted sections) and parsed with ``from_csv``.
 
 Everything runs in the JVM; no record passes through Python.
@@ -57,26 +58,63 @@ def discover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def physical_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, line_no, line) for every line of every sales file, ``line_no`` from 1."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{SALES_PREFIX}*{SALES_SUFFIX}")
-             .load(folder).select(_name_of(F.col("path")).alias("file_name"),
-                                  F.col("content").cast("string").alias("text")))
-    files = files.filter(_picked(F.col("file_name")))
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("text"), r"\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    """(file_name, block_start, seq, line) for every line of every sales file.
+
+    Files are read with Spark's splittable line reader, so one large file is spread over many
+    tasks like any other input. ``block_start`` is the byte offset of the file split that holds
+    the line and ``seq`` grows with the line's position inside its split; ``records`` turns
+    the two into line numbers. Lines end at a line feed only.
+    """
+    scan = (spark.read.option("lineSep", "\n").option("pathGlobFilter", f"{SALES_PREFIX}*{SALES_SUFFIX}")
+            .text(folder))
+    # The scan reports file names URL-encoded; "+" is a plain character in them.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = scan.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"),
+                        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+    return lines.filter(_picked(F.col("file_name")))
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """Join physical lines into CSV records: (file_name, source_line, record, field_count)."""
+    """Join physical lines into CSV records: (file_name, source_line, record, field_count).
+
+    A record starts on a line before which its file holds an even number of quote characters.
+    Counting lines and quotes is done per file split (a window bounded by the split size), and
+    the splits of a file are chained through a table with one row per split, so no task ever
+    holds a whole file. Each line then carries its record's first line number, and the lines of
+    a record are grouped back together.
+    """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = F.coalesce(F.sum(quotes).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = lines.select("file_name", "line_no", "line", ((before % 2) == 0).alias("starts"))
-    start = F.max(F.when(F.col("starts"), F.col("line_no"))).over(
-        by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    assigned = marked.select("file_name", "line_no", "line", start.alias("source_line"))
+    split_key = ["file_name", "block_start"]
+    in_split = Window.partitionBy(*split_key).orderBy("seq")
+    upto = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.coalesce(F.sum("q").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    local = (lines.withColumn("q", quotes)
+             .withColumn("idx", F.row_number().over(in_split).cast("long"))
+             .withColumn("even", (before % 2) == 0))
+    # The line that starts the latest record so far, under each parity of the quotes before the
+    # split: with an even count a line starts a record when ``even``, with an odd count when not.
+    local = (local.withColumn("last_if_even", F.max(F.when(F.col("even"), F.col("idx"))).over(upto))
+             .withColumn("last_if_odd", F.max(F.when(~F.col("even"), F.col("idx"))).over(upto)))
+
+    # One row per file split: its lines, quotes and latest record starts, chained in file order.
+    splits = local.groupBy(*split_key).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("q").alias("n_quotes"),
+        F.max(F.when(F.col("even"), F.col("idx"))).alias("split_last_even"),
+        F.max(F.when(~F.col("even"), F.col("idx"))).alias("split_last_odd"))
+    by_file = Window.partitionBy("file_name").orderBy("block_start")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    chained = (splits.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
+               .withColumn("odd_before", F.coalesce(F.sum("n_quotes").over(earlier), F.lit(0)) % 2 == 1))
+    last_start = F.when(F.col("odd_before"), F.col("split_last_odd")).otherwise(F.col("split_last_even"))
+    chained = chained.withColumn("split_last_start", F.col("lines_before") + last_start)
+    chained = chained.select(*split_key, "lines_before", "odd_before",
+                             F.max("split_last_start").over(earlier).alias("carried_start"))
+
+    placed = local.join(chained, split_key)
+    own_start = F.when(F.col("odd_before"), F.col("last_if_odd")).otherwise(F.col("last_if_even"))
+    assigned = placed.select(
+        "file_name", (F.col("lines_before") + F.col("idx")).alias("line_no"), "line",
+        F.coalesce(F.col("lines_before") + own_start, F.col("carried_start")).alias("source_line"))
     grouped = assigned.groupBy("file_name", "source_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
     text = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")

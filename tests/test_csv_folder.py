@@ -99,3 +99,41 @@ def test_strict_load_fails_on_a_malformed_record(spark):
     rows, _ = csv_folder.load_typed(spark, _folder(), strict=True)
     with pytest.raises(Exception):
         rows.count()
+
+
+def _expected_with_lines(folder: str, name: str) -> list[tuple]:
+    """(first line, fields) of every record of a file whose field count matches its header."""
+    with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+        reader = csv.reader(f)
+        out, start = [], 1
+        header = next(reader)
+        start = reader.line_num + 1
+        for r in reader:
+            if len(r) == len(header):
+                d = dict(zip(header, r))
+                out.append((start, tuple(d[n] for n in SALE_NAMES)))
+            start = reader.line_num + 1
+    return out
+
+
+def test_small_file_splits_keep_records_and_line_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="csv-splits-")
+    rows = []
+    for i in range(40):
+        text = f'line one of {i}\n"quoted" part, with comma\n\nlast' if i % 3 == 0 else f"plain {i}"
+        rows.append(_record(i, product_description=text, store_name=f'q"{i}"' if i % 4 == 0 else f"s{i}"))
+    _write(folder, "MOCK_DATA.csv", SALE_NAMES, rows)
+    _write(folder, "MOCK_DATA (1).csv", SALE_NAMES, rows[:5])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        got = csv_folder.read_text_by_header(spark, folder)
+        assert got.rdd.getNumPartitions() >= 1
+        have = sorted((r.source_file, r.source_line, tuple(r[n] for n in SALE_NAMES)) for r in got.collect())
+        splits = spark.read.text(os.path.join(folder, "MOCK_DATA.csv")).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits > 10
+    expected = sorted((name, line, fields) for name in ("MOCK_DATA.csv", "MOCK_DATA (1).csv")
+                      for line, fields in _expected_with_lines(folder, name))
+    assert have == expected
