@@ -26,6 +26,7 @@ tables are read back as the newest row per key over all batch folders.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -155,6 +156,9 @@ class StreamStar:
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
 
+    def _written(self, table: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(table)}/batch_id={batch_id}")
+
     # -- one micro-batch ---------------------------------------------------------------------
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -167,10 +171,15 @@ class StreamStar:
                 .otherwise(F.lit("not a JSON object")).alias("reason"),
                 F.col("msg_value").alias("raw_value"))]
             raw = staged.select("msg_seq", F.col("msg_value").alias("raw_value"))
-            for table in DIMENSIONS:
-                rejected.append(self._apply_dimension(decoded, spec(table), batch_id))
-            self._apply_upsert(decoded, batch_id)
-            rejected.append(self._apply_fact(decoded, batch_id))
+            # The tables of one batch are independent, so their jobs are submitted together and
+            # share the executors; a micro-batch then costs its slowest table, not their sum.
+            steps = [functools.partial(self._apply_dimension, decoded, spec(t), batch_id) for t in DIMENSIONS]
+            steps += [functools.partial(self._apply_upsert, decoded, batch_id),
+                      functools.partial(self._apply_fact, decoded, batch_id)]
+            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                done = [pool.submit(step) for step in steps]
+                results = [d.result() for d in done]
+            rejected += [r for r in results if r is not None]
             bad = functools.reduce(DataFrame.unionByName, rejected[1:])
             bad = bad.join(raw, "msg_seq").select("msg_seq", "target", "reason", "raw_value")
             self._write(rejected[0].unionByName(bad), "quarantine", batch_id)
@@ -186,8 +195,9 @@ class StreamStar:
             same = functools.reduce(lambda a, b: a & b,
                                     [firsts[c].eqNullSafe(seen[c]) for c in dim.columns])
             firsts = firsts.join(seen, same, "left_anti")
-        firsts = firsts.checkpoint(eager=True)
+        # The stored new tuples are this batch's state; reading them back cuts the lineage.
         self._write(firsts, f"seen_{dim.table}", batch_id)
+        firsts = self._written(f"seen_{dim.table}", batch_id)
         newest = firsts.groupBy(*dim.key).agg(
             F.max_by(F.struct(*dim.columns, "first_seq"), "first_seq").alias("r")).select("r.*")
         self._write(newest, dim.table, batch_id)
@@ -212,7 +222,7 @@ class StreamStar:
         numbered = number_rows(rows, [F.col("msg_seq")], "__n")
         fact = numbered.select((F.col("__n") + F.lit(offset)).alias("sale_id"), "msg_seq", *FACT_COLUMNS[1:])
         self._write(fact, "fact_sales", batch_id)
-        written = self.spark.read.parquet(f"{self.path('fact_sales')}/batch_id={batch_id}").count()
+        written = self._written("fact_sales", batch_id).count()
         self._write(self.spark.range(1).select(F.lit(written).cast("long").alias("rows")), "fact_log", batch_id)
         return applies.filter(~fact_converts()).select(
             "msg_seq", F.lit("fact_sales").alias("target"),
