@@ -125,9 +125,13 @@ def records(lines: DataFrame) -> DataFrame:
 
 def _parse(record: Column, width: int) -> Column:
     schema = ", ".join(f"f{i} string" for i in range(width))
+    # The parser allocates its read buffer for every record it parses; the default of one
+    # million characters turns each row into megabytes of garbage. Longer records still parse
+    # whole: the buffer is refilled, it does not cap the record.
     return F.from_csv(record, schema, {"nullValue": _MISSING, "escape": '"', "quote": '"',
                                        "ignoreLeadingWhiteSpace": "false",
-                                       "ignoreTrailingWhiteSpace": "false"})
+                                       "ignoreTrailingWhiteSpace": "false",
+                                       "inputBufferSize": "8192"})
 
 
 def _fields(parsed: str, width: int) -> list[Column]:
