@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,20 @@ class Warehouse:
 
 def _build(raw: DataFrame, profile: Profile, arrival: Sequence[str], materialize_fact: bool) -> Warehouse:
     ensure_checkpoint_dir(raw.sparkSession)
-    supplier = build_dimension(raw, SUPPLIER, profile, arrival)
-    dims = {
-        "dim_supplier": supplier,
-        "dim_customer": build_dimension(raw, CUSTOMER, profile, arrival),
-        "dim_seller": build_dimension(raw, SELLER, profile, arrival),
-        "dim_store": build_dimension(raw, STORE, profile, arrival),
-        "dim_product": build_product_dimension(raw, supplier, profile, arrival),
-    }
-    dates = build_date_dimension(raw, profile)
+    # Each dimension is materialized by its own jobs. The independent ones are submitted
+    # together so their stages share the executors; the product dimension starts as soon as
+    # the supplier dimension it looks up is written.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        supplier = pool.submit(build_dimension, raw, SUPPLIER, profile, arrival)
+        pending = {
+            "dim_customer": pool.submit(build_dimension, raw, CUSTOMER, profile, arrival),
+            "dim_seller": pool.submit(build_dimension, raw, SELLER, profile, arrival),
+            "dim_store": pool.submit(build_dimension, raw, STORE, profile, arrival),
+            "dim_product": pool.submit(lambda: build_product_dimension(raw, supplier.result(), profile, arrival)),
+        }
+        date_job = pool.submit(build_date_dimension, raw, profile)
+        dims = {"dim_supplier": supplier.result(), **{name: job.result() for name, job in pending.items()}}
+        dates = date_job.result()
     if profile is SNOWFLAKE:
         fact = build_numbered_fact(raw, dims, dates, arrival)
     else:
