@@ -13,7 +13,8 @@ expose, so it works in three Spark steps:
 2. a record starts on a line before which the file has an even number of quote characters.
    Lines and quotes are counted per split, the splits of a file are chained through a small
    table of one row per split, and every line learns its line number and the first line of
-   its record; the lines of a record are then grouped back together;
+   its record; a record on one line is complete as it stands, and only the lines of records
+   spanning several lines are grouped back together;
 3. each record is counted (commas outside quoted sections) and parsed with ``from_csv``.
 
 Everything runs in the JVM; no record passes through Python.
@@ -26,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions.numbers import decimal_from_text, int_from_text
+from starforge.operators.evaluation import with_column_once
 from starforge.schemas import SALE_FIELDS, SALE_NAMES, T
 
 SALES_PREFIX = "MOCK_DATA"
@@ -81,7 +83,7 @@ def records(lines: DataFrame) -> DataFrame:
     Counting lines and quotes is done per file split (a window bounded by the split size), and
     the splits of a file are chained through a table with one row per split, so no task ever
     holds a whole file. Each line then carries its record's first line number, and the lines of
-    a record are grouped back together.
+    records spanning several lines are grouped back together.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     split_key = ["file_name", "block_start"]
@@ -113,12 +115,17 @@ def records(lines: DataFrame) -> DataFrame:
     placed = local.join(chained, split_key)
     own_start = F.when(F.col("odd_before"), F.col("last_if_odd")).otherwise(F.col("last_if_even"))
     assigned = placed.select(
-        "file_name", (F.col("lines_before") + F.col("idx")).alias("line_no"), "line",
+        "file_name", (F.col("lines_before") + F.col("idx")).alias("line_no"), "line", "q",
         F.coalesce(F.col("lines_before") + own_start, F.col("carried_start")).alias("source_line"))
-    grouped = assigned.groupBy("file_name", "source_line").agg(
+    # A line that starts a record and holds an even number of quotes is the whole record, which
+    # is the usual case; only the lines of records that span several lines are shuffled to be
+    # joined back together.
+    whole = F.coalesce((F.col("source_line") == F.col("line_no")) & (F.col("q") % 2 == 0), F.lit(False))
+    single = assigned.filter(whole).select("file_name", "source_line", F.col("line").alias("record"))
+    grouped = assigned.filter(~whole).groupBy("file_name", "source_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
     text = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
-    out = grouped.select("file_name", "source_line", text.alias("record"))
+    out = single.unionByName(grouped.select("file_name", "source_line", text.alias("record")))
     unquoted = F.regexp_replace("record", QUOTED_SECTION, "")
     return out.withColumn("field_count", F.size(F.split(unquoted, ",", -1)))
 
@@ -190,7 +197,8 @@ def load_typed(spark: SparkSession, folder: str, strict: bool = False) -> tuple[
     recs = records(physical_lines(spark, folder))
     _, body = _split_header(recs)
     width = len(SALE_FIELDS)
-    parsed = body.withColumn("p", F.when(F.col("field_count") == width, _parse(F.col("record"), width)))
+    # The checks of many fields below read the parse; it is computed once per record.
+    parsed = with_column_once(body, "p", F.when(F.col("field_count") == width, _parse(F.col("record"), width)))
     typed, checks = [], []
     for i, (name, dtype) in enumerate(SALE_FIELDS):
         value, ok = _convert(F.col("p")[f"f{i}"], dtype)

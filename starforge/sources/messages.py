@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from starforge.functions.dates import parse_sale_date
 from starforge.functions.numbers import decimal_from_text, int_from_text, is_decimal_text, is_int_text
+from starforge.operators.evaluation import with_column_once
 from starforge.schemas import SALE_NAMES
 
 _CORRUPT = "__corrupt"
@@ -28,7 +29,7 @@ def decode_payloads(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "m
     """Add ``payload`` (the parsed struct) and ``decoded`` (True for a JSON object)."""
     parsed = F.from_json(F.col("msg_value"), PAYLOAD_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    staged = messages.select(*carry, "msg_value", parsed.alias("payload"))
+    staged = with_column_once(messages.select(*carry, "msg_value"), "payload", parsed)
     ok = (F.col("msg_value").isNotNull() & _is_object_text(F.col("msg_value"))
           & F.col("payload").isNotNull() & F.col(f"payload.{_CORRUPT}").isNull())
     return staged.withColumn("decoded", ok)
