@@ -173,6 +173,12 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
     return score(text)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents that score at least ``threshold``, with the columns of ``docs``."""
+    model = fit_on_labels(docs, labels)
+    return docs.filter(quality_score(docs.sparkSession, model, F.col("text")) >= threshold)
+
+
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Quality score of every document, learnt from the ``labels`` table."""
     docs = read_documents(spark, folder)

@@ -114,14 +114,14 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, ids, decoded) for every document.
+def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, ...] = ("ids", "decoded"),
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, n_tokens, *columns) for every document.
 
     ``ids`` holds the token ids in decimal, ``decoded`` the tokens' strings, both joined by one
-    space; with ``digests`` the columns ``ids_sha256`` and ``decoded_sha256`` take their place.
-    Null and empty texts have no tokens. The tokenizer file must be readable on every machine.
+    space; ``ids_sha256`` and ``decoded_sha256`` are their digests. Null and empty texts have no
+    tokens. The tokenizer file must be readable on every machine.
     """
-    names = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
@@ -130,20 +130,24 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = [text.as_buffer().to_pybytes().split() for text in part.column(1)]
                 known = encoder.lookup(set().union(*texts))
-                counts, ids, decoded = [], [], []
+                counts, made = [], [[] for _ in columns]
                 for pieces in texts:
                     found = [p for p in map(known.__getitem__, pieces) if p[0]]
                     counts.append(sum([p[0] for p in found]))
-                    for column, i in ((ids, 1), (decoded, 2)):
-                        value = b" ".join([p[i] for p in found])
-                        column.append(hashlib.sha256(value).hexdigest() if digests else value.decode())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                                                 ["doc_id", "n_tokens", *names])
+                    for name, values in zip(columns, made):
+                        value = b" ".join([p[1 if name.startswith("ids") else 2] for p in found])
+                        values.append(hashlib.sha256(value).hexdigest() if name.endswith("_sha256") else value.decode())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), *(pa.array(v, pa.string()) for v in made)],
+                                                 ["doc_id", "n_tokens", *columns])
 
-    return plain(docs, id_col, text_col).mapInArrow(encode, f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")
+    return plain(docs, id_col, text_col).mapInArrow(encode, ", ".join(("doc_id long, n_tokens long", *(f"{c} string" for c in columns))))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A file in the folder of tokenizers that TOKENIZER_DIR names; by default one that lower-cases words."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts and digests of every document, encoded with the lower-casing word tokenizer in TOKENIZER_DIR."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(read_documents(spark, folder), path, digests=True)
+    """Token counts and digests of every document."""
+    return encode_documents(read_documents(spark, folder), tokenizer_file(), ("ids_sha256", "decoded_sha256"))
