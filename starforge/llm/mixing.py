@@ -27,7 +27,7 @@ def word_count(text: Column) -> Column:
 def letter_share(text: Column) -> Column:
     """A quality weight from 0.05 to 1: the share of the text that is left without marks and digits."""
     left = F.length(F.translate(text, "0123456789#$%&*!|=+<>{}[]\\/_^~@", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(left / F.length(text), F.lit(1.0)))
+    return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(left, F.length(text)), F.lit(1.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -94,7 +94,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A document that is taken in part stays whole if at least half of it is taken.
     """
-    taken = mix_sources(docs, seed).select(F.col("doc_id").alias("__id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__n"))
+    taken = mix_sources(docs, seed).select(F.col("doc_id").alias("__id"), F.round(F.try_divide("taken", "size")).cast("int").alias("__n"))
     taken = taken.filter("__n > 0").dropDuplicates(["__id"])
     return (docs.join(taken, F.col("doc_id") == F.col("__id"))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n")))).select(*docs.columns))
