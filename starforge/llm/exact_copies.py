@@ -88,11 +88,13 @@ def _resolved(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         *docs.columns, own.alias("__keep_id"), F.lit(1).cast("long").alias("__group_size"), F.lit(True).alias("__kept"),
         F.sha2("__text", 256).alias("__text_sha256"))
     suspects = rows.filter("__suspect")
+    digest = F.sha2("__text", 256).alias("__text_sha256")
     groups = suspects.groupBy("__text").agg(F.min(own).alias("__keep_id"), F.count(F.lit(1)).alias("__group_size"))
+    # Joined by digest, not by text: Spark can then split the partition of a large group.
+    copies = suspects.withColumn("__text_sha256", digest).drop("__text", "__suspect").join(groups.select(digest, "__keep_id", "__group_size"), "__text_sha256")
     # Rows that repeat an id and a text are told apart by their number; all other windows hold one row.
     repeats = Window.partitionBy(own, "__text_sha256").orderBy(F.lit(1))
-    found = (suspects.join(groups, "__text").withColumn("__text_sha256", F.sha2("__text", 256)).drop("__text", "__suspect")
-             .withColumn("__kept", own.eqNullSafe(F.col("__keep_id")) & (F.row_number().over(repeats) == 1)))
+    found = copies.withColumn("__kept", own.eqNullSafe(F.col("__keep_id")) & (F.row_number().over(repeats) == 1))
     return single.unionByName(found)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from starforge.llm.words import cut_lineage, read_documents, small_side
 
 MAX_REPEATS = 3
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4_000
 
 
 def word_count(text: Column) -> Column:
