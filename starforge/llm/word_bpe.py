@@ -15,6 +15,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,6 +27,11 @@ from starforge.llm.words import plain, read_documents
 TEXTS_AT_ONCE = 512
 MAX_KNOWN = 1_000_000  # words that a Python worker remembers before it starts anew
 END = "</w>"
+NEVER = 1 << 60
+
+
+#: Token count, ids and tokens, the last two as text
+Encoded = tuple[int, bytes, bytes]
 
 
 class WordEncoder:
@@ -36,32 +43,38 @@ class WordEncoder:
         self.vocab: dict[str, int] = spec["model"]["vocab"]
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in (self.vocab | self.special).items()}
+        self.ids = {t: b"%d" % i for t, i in self.vocab.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.longest = max(map(len, self.vocab))
         self.fitting: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
-        self.pieces: dict[bytes, tuple[int, bytes, bytes]] = {}
-
-    def merged(self, symbols: list[str]) -> list[str]:
-        """Merge neighbouring symbols, lowest rank first, until no pair has a rank."""
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+        self.words: dict[str, Encoded] = {}
+        self.pieces: dict[bytes, Encoded] = {}
 
     def fit(self, left: str, right: str) -> bool:
         """Whether two tokens stay as they are when they follow each other; ``left`` is empty at the start of a word."""
         known = self.fitting.get((left, right))
         if known is None:
-            last = [right[-len(END) - 1:]] if right.endswith(END) and len(right) > len(END) else [right[-1]]
-            known = self.fitting[left, right] = self.merged([*left, *right[:-len(last[0])], *last]) == [t for t in (left, right) if t]
+            last = right[-len(END) - 1:] if right.endswith(END) and len(right) > len(END) else right[-1]
+            known = self.fitting[left, right] = self._stays([*left, *right[:-len(last)], last], len(left))
         return known
 
+    def _stays(self, symbols: list[str], border: int) -> bool:
+        """Merge neighbours, lowest rank first; true if each side of the border becomes one token and none crosses it."""
+        rank = self.ranks.get
+        while len(symbols) > 1:
+            ranks = [rank(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+            best = min(ranks)
+            if best == NEVER:
+                break
+            at = ranks.index(best) + 1
+            if at == border:
+                return False
+            symbols[at - 1:at + 1] = [symbols[at - 1] + symbols[at]]
+            border -= at < border
+        return len(symbols) == 1 + (border > 0)
+
     def last_token(self, prefix: str, lasts: list[str], end: str = "") -> str:
         """The last token of ``prefix``; ``lasts`` holds those of all shorter prefixes, the empty one first."""
         n = len(prefix)
@@ -85,30 +98,52 @@ class WordEncoder:
             while at:
                 tokens.append(lasts[at])
                 at -= len(lasts[at])
-            self.words[word] = [self.vocab[t] for t in reversed(tokens)]
-
-    def lookup(self, pieces: set[bytes]) -> dict[bytes, tuple[int, bytes, bytes]]:
-        """Token count, ids and tokens as text of pieces of text without white space; the result may hold others too."""
+            tokens.reverse()
+            self.words[word] = len(tokens), b" ".join([self.ids[t] for t in tokens]), " ".join(tokens).encode()
+
+    def words_of(self, pieces: list[bytes]) -> list[list[str]]:
+        """The words of each piece, split in one go as white space always parts words."""
+        text = self.normalizer.normalize_str(b"\n".join(pieces).decode())
+        ends = list(accumulate(len(t) + 1 for t in text.split(" ")))
+        if len(ends) != len(pieces) and len(pieces) > 1:  # some hold white space beyond ASCII
+            return [self.words_of([piece])[0] for piece in pieces]
+        found: list[list[str]] = [[] for _ in pieces]
+        at = 0
+        for word, (start, _) in self.splitter.pre_tokenize_str(text):
+            while start >= ends[at] and len(pieces) > 1:
+                at += 1
+            found[at].append(word)
+        return found
+
+    def lookup(self, pieces: set[bytes]) -> dict[bytes, Encoded]:
+        """The encodings of pieces of text without ASCII white space; the result may hold others too."""
         if len(self.pieces) > MAX_KNOWN:
-            self.pieces, self.words, self.fitting = {}, {}, {}
-        pieces = pieces.difference(self.pieces)
-        split: dict[bytes, list[str | int]] = {}
-        for piece in pieces:
-            text = piece.decode()
-            parts: list[str | int] = []
-            for part in self.cut.split(text) if self.cut and "<" in text else (text,):
-                if part in self.special:
-                    parts.append(self.special[part])
-                elif part:
-                    parts += [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
-            split[piece] = parts
-        self.encode_words({w for parts in split.values() for w in parts if isinstance(w, str) and w not in self.words})
-        for piece, parts in split.items():
-            ids = [i for w in parts for i in (self.words[w] if isinstance(w, str) else (w,))]
-            self.pieces[piece] = len(ids), b" ".join(b"%d" % i for i in ids), " ".join(self.names[i] for i in ids).encode()
+            self.pieces, self.words = {}, {}
+        if len(self.fitting) > MAX_KNOWN:
+            self.fitting = {}
+        new = list(pieces.difference(self.pieces))
+        marked = [p for p in new if b"<" in p and self.cut and self.cut.search(p.decode())]
+        if marked:  # parts between special tokens are pieces of their own
+            parts = {p: [part for part in self.cut.split(p.decode()) if part] for p in marked}
+            self.lookup({part.encode() for found in parts.values() for part in found if part not in self.special})
+            for piece, found in parts.items():
+                self.pieces[piece] = _joined([(1, b"%d" % self.special[part], part.encode()) if part in self.special else self.pieces[part.encode()] for part in found])
+            new = [p for p in new if p not in self.pieces]
+        if new:
+            split = [words for at in range(0, len(new), 1000) for words in self.words_of(new[at:at + 1000])]
+            self.encode_words(set().union(*split).difference(self.words))
+            words = self.words
+            for piece, found in zip(new, split):
+                self.pieces[piece] = words[found[0]] if len(found) == 1 else _joined([words[w] for w in found])
         return self.pieces
 
 
+def _joined(found: list[Encoded]) -> Encoded:
+    """One encoding from those of consecutive parts, of which some may have no tokens."""
+    found = [e for e in found if e[0]]
+    return sum([e[0] for e in found]), b" ".join([e[1] for e in found]), b" ".join([e[2] for e in found])
+
+
 @lru_cache(2)
 def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
@@ -132,10 +167,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, .
                 known = encoder.lookup(set().union(*texts))
                 counts, made = [], [[] for _ in columns]
                 for pieces in texts:
-                    found = [p for p in map(known.__getitem__, pieces) if p[0]]
-                    counts.append(sum([p[0] for p in found]))
+                    found = list(map(known.__getitem__, pieces))
+                    counts.append(sum(map(itemgetter(0), found)))
+                    if (0, b"", b"") in found:
+                        found = [e for e in found if e[0]]
                     for name, values in zip(columns, made):
-                        value = b" ".join([p[1 if name.startswith("ids") else 2] for p in found])
+                        value = b" ".join(map(itemgetter(1 if name.startswith("ids") else 2), found))
                         values.append(hashlib.sha256(value).hexdigest() if name.endswith("_sha256") else value.decode())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), *(pa.array(v, pa.string()) for v in made)],
                                                  ["doc_id", "n_tokens", *columns])
