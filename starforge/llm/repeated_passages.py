@@ -69,7 +69,7 @@ def _index(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.Record
     names = [c.split()[0] for c in _SENT.split(", ")]
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for row, end, data, offsets in text_slices(batch.column(1), 1 << 23):
+        for row, end, data, offsets in text_slices(batch.column(1), 1 << 22):
             words, bounds = word_hashes(data, offsets)
             if len(words) < WINDOW:
                 continue

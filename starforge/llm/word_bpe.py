@@ -163,11 +163,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, .
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [text.as_buffer().to_pybytes().split() for text in part.column(1)]
-                known = encoder.lookup(set().union(*texts))
+                texts = [text.as_buffer().to_pybytes() for text in part.column(1)]
+                pieces: set[bytes] = set()
+                for text in texts:
+                    pieces.update(text.split())
+                known = encoder.lookup(pieces)
                 counts, made = [], [[] for _ in columns]
-                for pieces in texts:
-                    found = list(map(known.__getitem__, pieces))
+                for text in texts:  # split again: cheaper than to hold all pieces
+                    found = list(map(known.__getitem__, text.split()))
                     counts.append(sum(map(itemgetter(0), found)))
                     if (0, b"", b"") in found:
                         found = [e for e in found if e[0]]
