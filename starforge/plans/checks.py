@@ -178,10 +178,10 @@ def column_rules(wh: Warehouse) -> DataFrame:
 
     parts = [per_table("fact_sales", [(c, "not_null", F.col(c).isNull()) for c in FACT_NOT_NULL]),
              per_table("dim_date", [("sale_date", "not_null", F.col("sale_date").isNull()),
-                                    ("day_name", "max_length_20", too_long("day_name", 20)),
-                                    ("month_name", "max_length_20", too_long("month_name", 20))])]
+                                    ("day_name", "max_length 20", too_long("day_name", 20)),
+                                    ("month_name", "max_length 20", too_long("month_name", 20))])]
     for name, cols in TEXT_COLUMNS.items():
-        parts.append(per_table(name, [(c, "max_length_255", too_long(c, 255)) for c in cols]))
+        parts.append(per_table(name, [(c, "max_length 255", too_long(c, 255)) for c in cols]))
     return _stack(parts)
 
 

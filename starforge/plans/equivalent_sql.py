@@ -379,9 +379,9 @@ def _rule(table: str, col: str, rule: str, cond: str) -> str:
 CHECK_COLUMNS_SQL = _with(SNOWFLAKE_CTES, "\nUNION ALL\n".join(
     [_rule("fact_sales", c, "not_null", f"{c} IS NULL") for c in _FACT_NOT_NULL]
     + [_rule("dim_date", "sale_date", "not_null", "sale_date IS NULL"),
-       _rule("dim_date", "day_name", "max_length_20", "length(day_name) > 20"),
-       _rule("dim_date", "month_name", "max_length_20", "length(month_name) > 20")]
-    + [_rule(t, c, "max_length_255", f"length({c}) > 255") for t, cols in _TEXT_COLUMNS.items() for c in cols]))
+       _rule("dim_date", "day_name", "max_length 20", "length(day_name) > 20"),
+       _rule("dim_date", "month_name", "max_length 20", "length(month_name) > 20")]
+    + [_rule(t, c, "max_length 255", f"length({c}) > 255") for t, cols in _TEXT_COLUMNS.items() for c in cols]))
 
 
 def _body(sql: str) -> str:

@@ -29,6 +29,7 @@ import functools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.functions.dates import parse_sale_date
@@ -177,7 +178,7 @@ class StreamStar:
             steps += [functools.partial(self._apply_upsert, decoded, batch_id),
                       functools.partial(self._apply_fact, decoded, batch_id)]
             with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-                done = [pool.submit(step) for step in steps]
+                done = [pool.submit(inheritable_thread_target(step)) for step in steps]
                 results = [d.result() for d in done]
             rejected += [r for r in results if r is not None]
             bad = functools.reduce(DataFrame.unionByName, rejected[1:])

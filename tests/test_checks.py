@@ -46,7 +46,7 @@ def test_length_rules_count_characters(spark, sf001):
         "store_city", F.when(F.col("store_id") == 1, F.lit("é" * 255)).otherwise(F.lit("x" * 256)))
     rules = {(r.column_name, r.rule): r.issue_count for r in checks.column_rules(replace(wh, dim_store=stores))
              .filter(F.col("table_name") == "dim_store").collect()}
-    assert rules[("store_city", "max_length_255")] == 1
+    assert rules[("store_city", "max_length 255")] == 1
 
 
 def test_revenue_is_conserved_across_marts(spark, sf001):

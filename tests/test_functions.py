@@ -20,11 +20,11 @@ def test_sale_dates(spark):
 
 
 def test_numbers_and_names(spark):
-    df = spark.createDataFrame([("12", "1.005", "Ann", "Lee"), ("", "", None, "Lee"), ("1e3", "abc", "A", ""),
+    df = spark.createDataFrame([("12", "1.005", "Ann", "Lee"), ("", "", None, "Lee"), ("1e3", "abc", "A", ""), ("12\n", "1.5\n", "A", "B"),
                                 ("99999999999", "-2.5", "  A", "B ")], "i string, m string, f string, l string")
     rows = df.select(int_from_text("i"), decimal_from_text("m"), full_name("f", "l")).collect()
     assert [tuple(r) for r in rows] == [(12, Decimal("1.01"), "Ann Lee"), (None, None, None),
-                                        (None, None, "A "), (None, Decimal("-2.50"), "  A B ")]
+                                        (None, None, "A "), (None, None, "A B"), (None, Decimal("-2.50"), "  A B ")]
 
 
 def test_money_text(spark):
