@@ -108,7 +108,23 @@ def test_repeated_passages(docs, rows):
         assert (found[i]["n_words"], found[i]["kept"]) == (len(words), " ".join(w for j, w in enumerate(words) if j not in gone))
 
 
-def test_similar_groups(docs, rows):
+def near_copies() -> list[str]:
+    """Made-up texts with more and more changes of one text, so that some are only linked through others."""
+    rng = random.Random(5)
+    text, texts = [f"w{i}" for i in range(120)], []
+    for i in range(60):
+        changed = list(text if i % 3 else texts[-1].split() if texts else text)
+        for _ in range(rng.randint(1, 4)):
+            changed[rng.randrange(120)] = f"new{rng.randrange(500)}"
+        texts.append(" ".join(changed))
+    return texts
+
+
+@pytest.mark.parametrize("part_shingles", [similar_sets.PART_SHINGLES, 900])
+def test_similar_groups(spark, docs, rows, monkeypatch, part_shingles):
+    monkeypatch.setattr(similar_sets, "PART_SHINGLES", part_shingles)
+    more = [(10_000 + i, text, "a", "en", "clash", 1) for i, text in enumerate(near_copies())]
+    rows, docs = rows + more, docs.union(spark.createDataFrame(more, SCHEMA))
     sets = {}
     for i, text, *_ in rows:
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORDS.findall(text or "")]
