@@ -124,7 +124,7 @@ def near_copies() -> list[str]:
 def test_similar_groups(spark, docs, rows, monkeypatch, part_shingles):
     monkeypatch.setattr(similar_sets, "PART_SHINGLES", part_shingles)
     more = [(10_000 + i, text, "a", "en", "clash", 1) for i, text in enumerate(near_copies())]
-    rows, docs = rows + more, docs.union(spark.createDataFrame(more, SCHEMA))
+    rows, docs = rows + more, docs.union(spark.createDataFrame(more, SCHEMA)).coalesce(2)
     sets = {}
     for i, text, *_ in rows:
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORDS.findall(text or "")]
@@ -137,7 +137,12 @@ def test_similar_groups(spark, docs, rows, monkeypatch, part_shingles):
                 group = {i: low if g == high else g for i, g in group.items()}
     found = by_id(similar_sets.similar_groups(docs))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), group[i]) for i, s in sets.items()}
-    assert similar_sets.drop_similar(docs).count() == len(set(group.values()))
+
+
+def test_one_document_of_a_similar_group_stays(spark):
+    texts = ["a b c d e f", "A b c d e f", "other words", None, ""]
+    kept = similar_sets.drop_similar(spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, size string").coalesce(1))
+    assert kept.columns == ["doc_id", "text", "size"] and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
 
 
 def test_components_of_paths_and_stars(spark):
