@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm.words import plain, read_documents
+from starforge.llm.words import plain, read_documents, text_slices
 
-TEXTS_AT_ONCE = 512
+BYTES_AT_ONCE = 1 << 21  # of text whose words are held together; a longer text comes alone
 MAX_KNOWN = 1_000_000  # words that a Python worker remembers before it starts anew
 END = "</w>"
-NEVER = 1 << 60
-
+NEVER = 1 << 60  # above all ranks
+VISIBLE = re.compile(rb"[!-~]+").fullmatch
 
 #: Token count, ids and tokens, the last two as text
 Encoded = tuple[int, bytes, bytes]
@@ -47,41 +47,51 @@ class WordEncoder:
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_words = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9") + "|\n").findall
         self.longest = max(map(len, self.vocab))
         self.fitting: dict[tuple[str, str], bool] = {}
+        self._learn_tokens()
         self.words: dict[str, Encoded] = {}
         self.pieces: dict[bytes, Encoded] = {}
 
-    def fit(self, left: str, right: str) -> bool:
-        """Whether two tokens stay as they are when they follow each other; ``left`` is empty at the start of a word."""
-        known = self.fitting.get((left, right))
-        if known is None:
-            last = right[-len(END) - 1:] if right.endswith(END) and len(right) > len(END) else right[-1]
-            known = self.fitting[left, right] = self._stays([*left, *right[:-len(last)], last], len(left))
-        return known
-
-    def _stays(self, symbols: list[str], border: int) -> bool:
-        """Merge neighbours, lowest rank first; true if each side of the border becomes one token and none crosses it."""
-        rank = self.ranks.get
-        while len(symbols) > 1:
-            ranks = [rank(pair, NEVER) for pair in zip(symbols, symbols[1:])]
-            best = min(ranks)
-            if best == NEVER:
-                break
-            at = ranks.index(best) + 1
-            if at == border:
-                return False
-            symbols[at - 1:at + 1] = [symbols[at - 1] + symbols[at]]
-            border -= at < border
-        return len(symbols) == 1 + (border > 0)
+    def _learn_tokens(self) -> None:
+        """Fill ``self.made``: the last merge of every token that stays whole when encoded alone."""
+        self.made = {t: (-1, "", "") for t in self.vocab if len(t.removesuffix(END) or t) == 1}
+        for (left, right), rank in self.ranks.items():
+            if left in self.made and right in self.made and left + right not in self.made and self.apart(left, right, rank):
+                self.made[left + right] = rank, left, right
+
+    def apart(self, left: str, right: str, before: int = NEVER) -> bool:
+        """Whether no merge ranked below ``before`` joins the ends of two tokens that follow each other.
+
+        Undoes the merges of both tokens, latest first. At each step the two symbols at the border
+        would have joined if their merge came before the one just undone.
+        """
+        while self.ranks.get((left, right), NEVER) >= before:
+            (a, _, inner), (b, outer, _) = self.made[left], self.made[right]
+            if a > b:
+                left, before = inner, a
+            elif b >= 0:
+                right, before = outer, b + 1  # of equal pairs, the leftmost merges first
+            else:
+                return True
+        return False
 
     def last_token(self, prefix: str, lasts: list[str], end: str = "") -> str:
         """The last token of ``prefix``; ``lasts`` holds those of all shorter prefixes, the empty one first."""
-        n = len(prefix)
-        for at in range(max(0, n - self.longest), n):
+        made, fitting, n = self.made, self.fitting, len(prefix)
+        for at in range(n - self.longest if n > self.longest else 0, n):
             token = prefix[at:] + end
-            if token in self.vocab and self.fit(lasts[at], token):
-                return token
+            if token in made:
+                if not at:
+                    return token
+                pair = lasts[at], token
+                fits = fitting.get(pair)
+                if fits is None:
+                    fits = fitting[pair] = self.apart(*pair)
+                if fits:
+                    return token
         raise ValueError(f"no token of the vocabulary ends {prefix!r}")
 
     def encode_words(self, words: set[str]) -> None:
@@ -102,11 +112,28 @@ class WordEncoder:
             self.words[word] = len(tokens), b" ".join([self.ids[t] for t in tokens]), " ".join(tokens).encode()
 
     def words_of(self, pieces: list[bytes]) -> list[list[str]]:
+        """The words of each piece. Of visible ASCII, the normalizer only lowers the case."""
+        plain_ones = [p for p in pieces if VISIBLE(p)]
+        split: dict[bytes, list[str]] = {}
+        words: list[str] = []
+        at = iter(plain_ones)
+        for word in self.ascii_words(b"\n".join([*plain_ones, b""]).decode().lower()):
+            if word == "\n":
+                split[next(at)], words = words, []
+            else:
+                words.append(word)
+        others = [p for p in pieces if p not in split]
+        split.update(zip(others, self._other_words(others)))
+        return [split[p] for p in pieces]
+
+    def _other_words(self, pieces: list[bytes]) -> list[list[str]]:
         """The words of each piece, split in one go as white space always parts words."""
+        if not pieces:
+            return []
         text = self.normalizer.normalize_str(b"\n".join(pieces).decode())
         ends = list(accumulate(len(t) + 1 for t in text.split(" ")))
         if len(ends) != len(pieces) and len(pieces) > 1:  # some hold white space beyond ASCII
-            return [self.words_of([piece])[0] for piece in pieces]
+            return [self._other_words([piece])[0] for piece in pieces]
         found: list[list[str]] = [[] for _ in pieces]
         at = 0
         for word, (start, _) in self.splitter.pre_tokenize_str(text):
@@ -161,23 +188,20 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, .
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [text.as_buffer().to_pybytes() for text in part.column(1)]
-                pieces: set[bytes] = set()
-                for text in texts:
-                    pieces.update(text.split())
-                known = encoder.lookup(pieces)
+            for row, end, data, offsets in text_slices(batch.column(1), BYTES_AT_ONCE):
+                text, bounds = data.tobytes(), offsets.tolist()
+                pieces = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
+                known = encoder.lookup(set().union(*pieces))
                 counts, made = [], [[] for _ in columns]
-                for text in texts:  # split again: cheaper than to hold all pieces
-                    found = list(map(known.__getitem__, text.split()))
+                for own in pieces:
+                    found = list(map(known.__getitem__, own))
                     counts.append(sum(map(itemgetter(0), found)))
                     if (0, b"", b"") in found:
                         found = [e for e in found if e[0]]
                     for name, values in zip(columns, made):
                         value = b" ".join(map(itemgetter(1 if name.startswith("ids") else 2), found))
                         values.append(hashlib.sha256(value).hexdigest() if name.endswith("_sha256") else value.decode())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), *(pa.array(v, pa.string()) for v in made)],
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.array(counts, pa.int64()), *(pa.array(v, pa.string()) for v in made)],
                                                  ["doc_id", "n_tokens", *columns])
 
     return plain(docs, id_col, text_col).mapInArrow(encode, ", ".join(("doc_id long, n_tokens long", *(f"{c} string" for c in columns))))
