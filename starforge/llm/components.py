@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm.words import cut_lineage
 
 
+def stars(edges: np.ndarray) -> np.ndarray:
+    """The fewest edges that connect the same nodes: from each node to the smallest one it is connected with."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return np.stack((nodes, nodes[root]))[:, root != np.arange(len(nodes))]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b); nodes have the same root if and only if a path joins them.
 
@@ -16,19 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     graph = cut_lineage(both.filter("a <> b").distinct())
-    roots, turn = None, 0
+    rounds: list[DataFrame] = []
     while not graph.isEmpty():
+        turn = len(rounds)
         rank = (lambda c: F.xxhash64(F.lit(turn), c)) if turn else (lambda c: F.col(c))
         nearest = F.min_by("b", rank("b"))
         moves = cut_lineage(graph.groupBy("a").agg(nearest.alias("b")).select(
             F.col("a").alias("node"), F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a")).alias("root")))
+        rounds.append(moves)
         step = moves.select(F.col("node").alias("from"), F.col("root").alias("to"))
-        if roots is None:
-            roots = moves
-        else:
-            roots = cut_lineage(roots.join(step, F.col("root") == F.col("from"), "left").select("node", F.coalesce("to", "root").alias("root")))
         for end in ("a", "b"):
             graph = graph.join(step, F.col(end) == F.col("from")).drop(end, "from").withColumnRenamed("to", end)
         graph = cut_lineage(graph.select("a", "b").filter("a <> b").distinct())
-        turn += 1
-    return roots if roots is not None else graph.toDF("node", "root")
+    if not rounds:
+        return graph.toDF("node", "root")
+    roots = rounds.pop()
+    for moves in reversed(rounds):  # each holds fewer nodes than the one before it
+        roots = moves.join(roots.toDF("from", "to"), F.col("root") == F.col("from"), "left").select("node", F.coalesce("to", "root").alias("root"))
+    return cut_lineage(roots)
