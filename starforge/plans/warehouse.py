@@ -7,7 +7,6 @@ only on the set of keys, never on row order, repeats or partitioning.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from starforge.plans.dimensions import (
 )
 from starforge.plans.facts import build_fact, build_numbered_fact
 from starforge.session import ensure_checkpoint_dir
-from starforge.sources.tables import read_raw_sales, table_path
+from starforge.sources.tables import read_raw_sales, table_version
 
 TABLE_NAMES = ("dim_supplier", "dim_customer", "dim_seller", "dim_store", "dim_product",
                "dim_date", "fact_sales")
@@ -89,22 +88,13 @@ def build_star(raw: DataFrame, arrival: Sequence[str] = ("_seq",), materialize_f
 _BUILT: dict[tuple, Warehouse] = {}
 
 
-def _source_token(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
-        return ()
-
-
 def warehouse_for(spark: SparkSession, folder: str, profile: Profile) -> Warehouse:
     """The warehouse built from ``folder``'s ``pet_sales``, built once per session and source.
 
     The built tables are checkpointed, so later queries over the same source reuse them the
     way reports read a warehouse that has already been written.
     """
-    path = os.path.abspath(table_path(folder, "pet_sales"))
-    key = (spark.sparkContext.applicationId, path, _source_token(path), profile.name)
+    key = (spark.sparkContext.applicationId, folder, table_version(spark, folder, "pet_sales"), profile.name)
     if key not in _BUILT:
         raw = read_raw_sales(spark, folder)
         _BUILT[key] = build_snowflake(raw) if profile is SNOWFLAKE else build_star(raw)

@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, configured on first use when unset.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). When neither is
-    set, a fresh local folder is created and registered; that only happens in local runs.
+    set, a local run creates and registers a fresh local folder, and any other run fails.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -50,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="starforge-")
     sc.setCheckpointDir(local)
     return local

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from starforge.functions.numbers import decimal_from_text, int_from_text
 from starforge.operators.evaluation import with_column_once
 from starforge.schemas import SALE_FIELDS, SALE_NAMES, T
+from starforge.session import ensure_checkpoint_dir
 
 SALES_PREFIX = "MOCK_DATA"
 SALES_SUFFIX = ".csv"
@@ -114,9 +115,11 @@ def records(lines: DataFrame) -> DataFrame:
 
     placed = local.join(chained, split_key)
     own_start = F.when(F.col("odd_before"), F.col("last_if_odd")).otherwise(F.col("last_if_even"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    # Stored once: headers, records on one line and records over several lines are all read from it.
     assigned = placed.select(
         "file_name", (F.col("lines_before") + F.col("idx")).alias("line_no"), "line", "q",
-        F.coalesce(F.col("lines_before") + own_start, F.col("carried_start")).alias("source_line"))
+        F.coalesce(F.col("lines_before") + own_start, F.col("carried_start")).alias("source_line")).checkpoint()
     # A line that starts a record and holds an even number of quotes is the whole record, which
     # is the usual case; only the lines of records that span several lines are shuffled to be
     # joined back together.
@@ -152,26 +155,34 @@ def _split_header(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return header, body
 
 
-def read_text_by_header(spark: SparkSession, folder: str, names: Sequence[str] = SALE_NAMES) -> DataFrame:
-    """Every sales record as text bound by its file's header names; ragged records skipped.
+def records_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """(source_file, source_line, fields) of every record that has as many fields as its file's header.
 
-    Empty fields, quoted or not, are empty text. Records whose field count differs from the
-    header's are left out silently, as are files whose header does not hold ``len(names)``
-    fields. The header of each file is joined back on the file name (one row per file).
+    ``fields`` maps the names of the file's own header, in its order, to text; empty fields,
+    quoted or not, are empty text. Of columns with the same name, the last one counts. Records
+    with another field count are left out.
     """
-    recs = records(physical_lines(spark, folder))
-    header, body = _split_header(recs)
-    width = len(names)
-    parsed_header = header.withColumn("h", _parse(F.col("record"), width))
-    heads = parsed_header.filter(F.col("field_count") == width).select(
-        "file_name", F.col("field_count").alias("header_count"), F.array(*_fields("h", width)).alias("header"))
+    header, body = _split_header(records(physical_lines(spark, folder)))
+    width = header.agg(F.max("field_count")).first()[0] or 1
+    names = F.slice(F.array(*[F.coalesce(c, F.lit("")) for c in _fields("h", width)]), 1, F.col("field_count"))
+    places = F.transform("names", lambda name, i: F.struct(name.alias("name"), i.alias("at")))
+    last = F.filter(places, lambda p: ~F.exists(places, lambda q: (q["name"] == p["name"]) & (q["at"] > p["at"])))
+    heads = (header.withColumn("h", _parse(F.col("record"), width)).withColumn("names", names)
+             .select("file_name", F.col("field_count").alias("header_count"), last.alias("columns")))
     joined = body.join(heads, "file_name").filter(F.col("field_count") == F.col("header_count"))
-    parsed = joined.withColumn("p", _parse(F.col("record"), width))
+    parsed = with_column_once(joined, "p", _parse(F.col("record"), width))
     values = F.array(*[F.coalesce(c, F.lit("")) for c in _fields("p", width)])
-    bound = parsed.select("file_name", "source_line",
-                          F.map_from_arrays(F.col("header"), values).alias("m"))
-    return bound.select(F.col("file_name").alias("source_file"), "source_line",
-                        *[F.coalesce(F.col("m")[n], F.lit("")).alias(n) for n in names])
+    fields = F.map_from_arrays(F.col("columns")["name"], F.transform(F.col("columns")["at"], lambda i: F.get("values", i)))
+    return parsed.withColumn("values", values).select(F.col("file_name").alias("source_file"), "source_line", fields.alias("fields"))
+
+
+def read_text_by_header(spark: SparkSession, folder: str, names: Sequence[str] = SALE_NAMES) -> DataFrame:
+    """The columns ``names`` of every record as text, bound by its file's header.
+
+    A column that a file lacks is empty text. See ``records_by_header``.
+    """
+    recs = with_column_once(records_by_header(spark, folder), "m", F.col("fields"))
+    return recs.select("source_file", "source_line", *[F.coalesce(F.element_at("m", n), F.lit("")).alias(n) for n in names])
 
 
 def _convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:

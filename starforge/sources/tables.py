@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.schemas import CSV_LINES_SCHEMA, MESSAGE_SCHEMA, RAW_SALES_SCHEMA
 
@@ -13,6 +13,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Changes when any file of the table does: a digest of their paths, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The typed sale records (``pet_sales``) with their declared schema."""
     return spark.read.schema(RAW_SALES_SCHEMA).parquet(table_path(folder, "pet_sales"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from starforge.plans import jobs
 from starforge.schemas import SALE_NAMES
 from starforge.sources import csv_folder
 
@@ -137,3 +139,15 @@ def test_small_file_splits_keep_records_and_line_numbers(spark):
     expected = sorted((name, line, fields) for name in ("MOCK_DATA.csv", "MOCK_DATA (1).csv")
                       for line, fields in _expected_with_lines(folder, name))
     assert have == expected
+
+
+def test_files_keep_their_own_header(spark):
+    """Files with fewer, equal and more columns than usual, one of them named twice."""
+    folder = tempfile.mkdtemp(prefix="csv-widths-")
+    _write(folder, "MOCK_DATA.csv", SALE_NAMES, [_record(1)])
+    _write(folder, "MOCK_DATA (1).csv", SALE_NAMES[:-1], [_record(2)[:-1], _record(3)])
+    _write(folder, "MOCK_DATA (2).csv", [*SALE_NAMES, "note", "id"], [[*_record(4), "new", "5"]])
+    rows = {r.id: r for r in csv_folder.read_text_by_header(spark, folder).collect()}
+    assert set(rows) == {"1", "2", "5"} and rows["2"][SALE_NAMES[-1]] == ""
+    sent = {r.msg_key: json.loads(r.msg_value) for r in jobs.csv_messages(spark, folder).collect()}
+    assert list(sent["2"]) == SALE_NAMES[:-1] and sent["5"]["note"] == "new" and len(sent["1"]) == len(SALE_NAMES)

@@ -8,7 +8,7 @@ import pytest
 
 from starforge.plans import marts
 from starforge.plans.jobs import build_star_schema, publish_marts, read_warehouse, write_warehouse
-from starforge.plans.warehouse import TABLE_NAMES, Warehouse, snowflake_for
+from starforge.plans.warehouse import TABLE_NAMES, Warehouse, fact_sales, snowflake_for
 from starforge.session import new_run_dir
 from starforge.sources import storage
 from starforge.sources.tables import read_raw_sales
@@ -42,3 +42,13 @@ def test_marts_read_back_as_built_from_the_stored_star(spark, root):
         expected = build(wh)
         _same_rows(expected, storage.read_table(spark, mart_ns, name))
         assert published[name] == expected.count()
+
+
+def test_a_replaced_source_is_built_anew(spark, root, tmp_path):
+    raw = read_raw_sales(spark, os.path.join(root, "sf0.001"))
+    folder = f"file:{tmp_path}"
+    counts = []
+    for rows in (raw.limit(50), raw):
+        rows.write.mode("overwrite").parquet(f"{folder}/pet_sales.parquet")
+        counts.append(fact_sales(spark, folder).count())
+    assert counts[0] < counts[1]
