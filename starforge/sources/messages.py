@@ -8,7 +8,7 @@ corrupt-record column, so decoding is one JVM-side projection without a Python p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.dates import parse_sale_date
@@ -17,22 +17,26 @@ from starforge.operators.evaluation import with_column_once
 from starforge.schemas import SALE_NAMES
 
 _CORRUPT = "__corrupt"
-PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in SALE_NAMES]
-                              + [T.StructField(_CORRUPT, T.StringType(), True)])
-
-
-def _is_object_text(value: Column) -> Column:
-    return F.ltrim(value).startswith("{")
+PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in SALE_NAMES])
+_WRAPPED_SCHEMA = T.StructType([T.StructField("payload", PAYLOAD_SCHEMA, True), T.StructField(_CORRUPT, T.StringType(), True)])
 
 
 def decode_payloads(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key")) -> DataFrame:
-    """Add ``payload`` (the parsed struct) and ``decoded`` (True for a JSON object)."""
-    parsed = F.from_json(F.col("msg_value"), PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    staged = with_column_once(messages.select(*carry, "msg_value"), "payload", parsed)
-    ok = (F.col("msg_value").isNotNull() & _is_object_text(F.col("msg_value"))
-          & F.col("payload").isNotNull() & F.col(f"payload.{_CORRUPT}").isNull())
-    return staged.withColumn("decoded", ok)
+    """Add ``payload`` (the parsed struct) and ``decoded`` (True for a JSON object).
+
+    The parser ignores what follows the first value of a text. Each payload is therefore parsed
+    inside an object and inside a list: only a single JSON object fits in both.
+    """
+    value, strict = F.col("msg_value"), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    in_object = F.from_json(F.concat(F.lit('{"payload":'), value, F.lit("}")), _WRAPPED_SCHEMA,
+                            {**strict, "columnNameOfCorruptRecord": _CORRUPT})
+    in_list = F.from_json(F.concat(F.lit("[["), value, F.lit("]]")), "array<array<struct<id: string>>>", strict)
+    staged = with_column_once(messages.select(*carry, "msg_value"), "parsed",
+                              F.struct(in_object.alias("whole"), F.get(F.get(in_list, 0), 0).isNotNull().alias("alone")))
+    ok = (F.col("parsed.alone") & F.col("parsed.whole.payload").isNotNull()
+          & F.col(f"parsed.whole.{_CORRUPT}").isNull())
+    return staged.select(*carry, "msg_value", F.col("parsed.whole.payload").alias("payload"),
+                         F.coalesce(ok & value.isNotNull(), F.lit(False)).alias("decoded"))
 
 
 def decoded_fields(staged: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key")) -> DataFrame:

@@ -35,6 +35,7 @@ def test_marts_read_back_as_built_from_the_stored_star(spark, root):
     star_ns, mart_ns = new_run_dir(spark, "test-star"), new_run_dir(spark, "test-marts")
     build_star_schema(raw, star_ns)
     published = {r.mart_name: r.row_count for r in publish_marts(spark, star_ns, mart_ns).collect()}
+    assert published == {r.mart_name: r.row_count for r in publish_marts(spark, star_ns, new_run_dir(spark, "test-orc"), "orc").collect()}
     assert set(published) == set(marts.MART_BUILDERS)
     stored = {n: storage.read_table(spark, star_ns, n) for n in TABLE_NAMES if n != "dim_seller"}
     wh = Warehouse(raw=None, dim_seller=None, **stored)
