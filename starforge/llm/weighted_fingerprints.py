@@ -1,13 +1,14 @@
 """Document fingerprints by consistent weighted sampling, in built-in functions only.
 
 A document is a set of words weighted by how often they occur. Each word draws two gamma
-variables and a uniform one from its hash. With them its weight w is rounded to one of a few
+variables and a uniform one from a hash. With them its weight w is rounded to one of a few
 levels, and the word gets a value that is smaller the larger that level is. The word with the
 smallest value is the sample. Both word and level are equal for two documents with a probability
 of their generalised Jaccard similarity: the sum of the smaller weights over that of the larger.
 
-Instead of drawing every word anew for each of BINS samples, each word takes part in one of BINS
-draws, chosen by its hash. The samples of all bins make up the fingerprint.
+This is done for each of SAMPLES samples, with every distinct word drawn anew from the hash of the
+word and the sample's number. All samples make up the fingerprint, and the share of equal ones
+estimates the similarity, whatever the weights.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from starforge.llm.words import cut_lineage, plain, read_documents
 from starforge.operators.ordering import number_rows
 
-BINS = 64
-_VALUE_BITS = 25  # a bin number and a value together fit an int
+SAMPLES = 64
+_VALUE_BITS = 25  # a sample's number and a digest of its value together fit an int
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,47 +34,62 @@ def _uniform(bits: Column) -> Column:
     return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / float(2**32)
 
 
-def _sample(word: Column, weight: Column) -> Column:
-    """A word's bin in the upper bits and its value, the logarithm scaled to 48 bits, in the lower ones."""
-    def draw(words: Column) -> Column:
-        first, second = words[1], words[2]
-        rate = -F.log(_uniform(first) * _uniform(F.shiftrightunsigned(first, 32)))
-        height = -F.log(_uniform(second) * _uniform(F.shiftrightunsigned(second, 32)))
+def _value(word: Column, sample: Column, log_weight: Column) -> Column:
+    """The logarithm of a word's value in one sample; null without a weight."""
+    first, second, third = (F.xxhash64(word, sample, F.lit(i)) for i in range(3))
+    rate = -F.log(_uniform(first) * _uniform(F.shiftrightunsigned(first, 32)))
+    height = -F.log(_uniform(second) * _uniform(F.shiftrightunsigned(second, 32)))
+    offset = _uniform(third)
+    return F.log(height) - rate * (F.floor(log_weight / rate + offset) - offset + 1)
 
-        def value(r: Column) -> Column:
-            offset = _uniform(words[0])
-            level = F.floor(F.log(weight) / r + offset)
-            return F.log(height) - r * (level - offset + 1)
 
-        return _with(rate, value)
+def _weighted_words(one: Column, other: Column) -> Column:
+    """(word, one, other) for each distinct word of two texts: its hash and the logarithm of its count in either, null for none."""
+    def hashes(text: Column, mark: int) -> Column:
+        words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+        return F.transform(words, lambda w: F.shiftleft(F.xxhash64(w), 1).bitwiseOR(F.lit(mark)))
 
-    low = _with(F.array(word, F.xxhash64(word, F.lit(1)), F.xxhash64(word, F.lit(2))), draw)
-    scaled = ((F.greatest(F.lit(-127.0), F.least(F.lit(127.0), low)) + 128) * float(2**40)).cast("long")
-    return F.shiftleft(F.shiftrightunsigned(word, 32) % BINS, 48) + scaled
+    def counted(found: Column) -> Column:
+        # Sorted, a word's hashes from the first text come right before those from the second.
+        starts = F.filter(F.transform(found, lambda h, i: F.when((i == 0) | (F.get(found, i - 1) != h), i)), lambda i: i.isNotNull())
 
+        def weights(at: Column) -> Column:
+            def weight(i: Column, k: Column) -> Column:
+                own, end, after = F.get(found, i), F.get(at, k + 1), F.get(at, k + 2)
+                mark, second = own.bitwiseAND(F.lit(1)), F.get(found, end) == own.bitwiseOR(F.lit(1))
+                log = F.log((end - i).cast("double"))
+                return F.when((mark == 0) | (i == 0) | (F.get(found, i - 1) != own - 1), F.struct(
+                    F.shiftright(own, 1).alias("word"), F.when(mark == 0, log).alias("one"),
+                    F.when(mark == 1, log).when(second, F.log((after - end).cast("double"))).alias("other")))
 
-def fingerprint(text: Column) -> Column:
-    """The samples of a text, one int per bin that has a word; without words an empty array."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+            return F.filter(F.transform(F.slice(at, 1, F.size(at) - 2), weight), lambda w: w.isNotNull())
 
-    def samples(sorted_words: Column) -> Column:
-        starts = F.filter(F.transform(sorted_words, lambda w, i: F.when((i == 0) | (F.get(sorted_words, i - 1) != w), i)), lambda i: i.isNotNull())
-        return _with(starts, lambda at: F.transform(at, lambda i, k: _sample(
-            F.get(sorted_words, i), (F.coalesce(F.get(at, k + 1), F.size(sorted_words)) - i).cast("double"))))
+        return _with(F.concat(starts, F.array(F.size(found), F.size(found))), weights)
 
-    def smallest(found: Column) -> Column:
-        own = lambda c: F.shiftright(c, 48)
-        return F.filter(found, lambda c, i: (i == 0) | (own(F.get(found, i - 1)) != own(c)))
+    return _with(F.sort_array(F.concat(hashes(one, 0), hashes(other, 1))), counted)
 
-    hashes = F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
-    firsts = _with(F.sort_array(_with(hashes, samples)), smallest)
-    return F.transform(firsts, lambda c: (F.shiftright(c, 48) * (1 << _VALUE_BITS) + c % (1 << _VALUE_BITS)).cast("int"))
+
+def fingerprints(rows: DataFrame, one: str = "text", other: str = "edited") -> DataFrame:
+    """``rows`` with the fingerprints of two text columns in their place, one int per sample; without words an empty array.
+
+    The other columns must tell the rows apart. A word that both texts have is drawn once for both.
+    """
+    keys = [c for c in rows.columns if c not in (one, other)]
+    words = rows.select(*keys, F.explode_outer(_weighted_words(F.col(one), F.col(other))).alias("__w"))
+    draws = words.select(*keys, "__w.word", F.col("__w.one").alias("__one"), F.col("__w.other").alias("__other"),
+                         F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))).alias("__sample"))
+    smallest = draws.groupBy(*keys, "__sample").agg(*(F.min(_value(F.col("word"), F.col("__sample"), F.col(c))).alias(c) for c in ("__one", "__other")))
+
+    def samples(value: str) -> Column:
+        digest = F.xxhash64(value).bitwiseAND(F.lit((1 << _VALUE_BITS) - 1))
+        return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), (F.shiftleft(F.col("__sample").cast("long"), _VALUE_BITS) + digest).cast("int"))))
+
+    return smallest.groupBy(*keys).agg(samples("__one").alias(one), samples("__other").alias(other))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal samples among the bins that either fingerprint has: an estimate of the similarity. 1 for two empty ones."""
-    bins = F.size(F.array_distinct(F.transform(F.concat(one, other), lambda c: F.shiftright(c, _VALUE_BITS))))
-    return F.when(bins == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / bins)
+    """Share of equal samples: an estimate of the similarity. 1 for two empty fingerprints."""
+    return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(F.size(F.array_intersect(one, other)) / SAMPLES)
 
 
 def as_text(samples: Column) -> Column:
@@ -103,8 +119,9 @@ def edited_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how like the edited and the next text they are."""
     rows = edited_documents(read_documents(spark, folder))
-    prints = cut_lineage(rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                                     fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed")))
+    described = rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.unhex(F.sha2("edited", 256)).alias("digest"), "text", "edited")
+    prints = cut_lineage(fingerprints(described).select("doc_id", "next_id", "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"),
+                                                        F.col("text").alias("own"), F.col("edited").alias("changed")))
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
     return prints.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),

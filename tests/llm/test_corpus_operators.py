@@ -176,8 +176,8 @@ def test_encoding_equals_the_library(docs, rows):
 
 def test_fingerprints_estimate_similarity(docs, rows):
     edited = weighted_fingerprints.edited_documents(docs)
-    own, other = weighted_fingerprints.fingerprint(F.col("text")), weighted_fingerprints.fingerprint(F.col("edited"))
-    found, errors = by_id(edited.select("doc_id", "text", "edited", weighted_fingerprints.likeness(own, other).alias("near"))), []
+    prints = weighted_fingerprints.fingerprints(edited).select("doc_id", weighted_fingerprints.likeness(F.col("text"), F.col("edited")).alias("near"))
+    found, errors = by_id(edited.join(prints, "doc_id")), []
     for k, (i, text, *_) in enumerate(rows):
         text, following = text or "", rows[(k + 1) % len(rows)][1] or ""
         n = len(text) // 4
@@ -188,6 +188,14 @@ def test_fingerprints_estimate_similarity(docs, rows):
     assert abs(np.mean(errors)) < 0.06
 
 
+def test_fingerprints_of_texts_with_a_dominant_word(spark):
+    """Made-up pairs that share one word, which makes up most of each text, and few others."""
+    pairs = [(i, " ".join(["the"] * 300 + [f"a{i}x{j}" for j in range(60)]), " ".join(["the"] * 240 + [f"b{i}x{j}" for j in range(60)])) for i in range(40)]
+    near = weighted_fingerprints.likeness(F.col("text"), F.col("edited"))
+    found = weighted_fingerprints.fingerprints(spark.createDataFrame(pairs, "doc_id long, text string, edited string")).select(near).toPandas().iloc[:, 0]
+    assert len(found) == 40 and abs(found.mean() - 240 / 420) < 0.2
+
+
 def test_personal_data(spark):
     """All contact details and numbers here are made up."""
     texts = ["mail a.b@mail.example.com, call +1 (555) 010-9999", "ip 10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
