@@ -30,8 +30,8 @@ END = "</w>"
 NEVER = 1 << 60  # above all ranks
 VISIBLE = re.compile(rb"[!-~]+").fullmatch
 
-#: Token count, ids and tokens, the last two as text
-Encoded = tuple[int, bytes, bytes]
+#: Token count, and ids as text
+Encoded = tuple[int, bytes]
 
 
 class WordEncoder:
@@ -44,6 +44,7 @@ class WordEncoder:
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {t: b"%d" % i for t, i in self.vocab.items()}
+        self.tokens = {b"%d" % i: t.encode() for t, i in (self.vocab | self.special).items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -109,7 +110,11 @@ class WordEncoder:
                 tokens.append(lasts[at])
                 at -= len(lasts[at])
             tokens.reverse()
-            self.words[word] = len(tokens), b" ".join([self.ids[t] for t in tokens]), " ".join(tokens).encode()
+            self.words[word] = len(tokens), b" ".join([self.ids[t] for t in tokens])
+
+    def decode(self, ids: bytes) -> bytes:
+        """The text of token ids in decimal: their strings in the vocabulary, joined by one space. An unknown id is an error."""
+        return b" ".join(map(self.tokens.__getitem__, ids.split()))
 
     def words_of(self, pieces: list[bytes]) -> list[list[str]]:
         """The words of each piece. Of visible ASCII, the normalizer only lowers the case."""
@@ -154,7 +159,7 @@ class WordEncoder:
             parts = {p: [part for part in self.cut.split(p.decode()) if part] for p in marked}
             self.lookup({part.encode() for found in parts.values() for part in found if part not in self.special})
             for piece, found in parts.items():
-                self.pieces[piece] = _joined([(1, b"%d" % self.special[part], part.encode()) if part in self.special else self.pieces[part.encode()] for part in found])
+                self.pieces[piece] = _joined([(1, b"%d" % self.special[part]) if part in self.special else self.pieces[part.encode()] for part in found])
             new = [p for p in new if p not in self.pieces]
         if new:
             split = [words for at in range(0, len(new), 1000) for words in self.words_of(new[at:at + 1000])]
@@ -168,7 +173,7 @@ class WordEncoder:
 def _joined(found: list[Encoded]) -> Encoded:
     """One encoding from those of consecutive parts, of which some may have no tokens."""
     found = [e for e in found if e[0]]
-    return sum([e[0] for e in found]), b" ".join([e[1] for e in found]), b" ".join([e[2] for e in found])
+    return sum([e[0] for e in found]), b" ".join([e[1] for e in found])
 
 
 @lru_cache(2)
@@ -180,13 +185,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, .
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, *columns) for every document.
 
-    ``ids`` holds the token ids in decimal, ``decoded`` the tokens' strings, both joined by one
+    ``ids`` holds the token ids in decimal, ``decoded`` the text decoded from them, both joined by one
     space; ``ids_sha256`` and ``decoded_sha256`` are their digests. Null and empty texts have no
     tokens. The tokenizer file must be readable on every machine.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
+        decodes = any(not name.startswith("ids") for name in columns)
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1), BYTES_AT_ONCE):
                 text, bounds = data.tobytes(), offsets.tolist()
@@ -196,10 +202,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, .
                 for own in pieces:
                     found = list(map(known.__getitem__, own))
                     counts.append(sum(map(itemgetter(0), found)))
-                    if (0, b"", b"") in found:
+                    if (0, b"") in found:
                         found = [e for e in found if e[0]]
+                    ids = b" ".join(map(itemgetter(1), found))
+                    decoded = encoder.decode(ids) if decodes else b""
                     for name, values in zip(columns, made):
-                        value = b" ".join(map(itemgetter(1 if name.startswith("ids") else 2), found))
+                        value = ids if name.startswith("ids") else decoded
                         values.append(hashlib.sha256(value).hexdigest() if name.endswith("_sha256") else value.decode())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], pa.array(counts, pa.int64()), *(pa.array(v, pa.string()) for v in made)],
                                                  ["doc_id", "n_tokens", *columns])

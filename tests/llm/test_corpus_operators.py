@@ -174,6 +174,16 @@ def test_encoding_equals_the_library(docs, rows):
         assert (r["n_tokens"], r["ids"], r["decoded"]) == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
 
 
+def test_decoding_equals_the_library():
+    path = word_bpe.tokenizer_file()
+    library, encoder = Tokenizer.from_file(path), word_bpe.WordEncoder(path)
+    ids = random.Random(5).sample(range(library.get_vocab_size()), 500)
+    assert encoder.decode(" ".join(map(str, ids)).encode()).decode() == library.decode(ids, skip_special_tokens=False)
+    assert encoder.decode(b"") == b""
+    with pytest.raises(KeyError):
+        encoder.decode(b"%d" % library.get_vocab_size())
+
+
 def test_fingerprints_estimate_similarity(docs, rows):
     edited = weighted_fingerprints.edited_documents(docs)
     prints = weighted_fingerprints.fingerprints(edited).select("doc_id", weighted_fingerprints.likeness(F.col("text"), F.col("edited")).alias("near"))
