@@ -16,7 +16,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,15 +23,14 @@ from tokenizers import Tokenizer
 
 from starforge.llm.words import plain, read_documents, text_slices
 
-BYTES_AT_ONCE = 1 << 21  # of text whose words are held together; a longer text comes alone
-MAX_KNOWN = 1_000_000  # words that a Python worker remembers before it starts anew
+BYTES_AT_ONCE = 1 << 20  # of text whose words are held together; a longer text comes alone
+MAX_KNOWN_BYTES = 1 << 26  # that a Python worker's encodings may take before only those in use are carried on
+ENTRY_BYTES = 130  # of Python objects for one encoding, besides its text
+MAX_PAIRS = 200_000  # of tokens that a Python worker remembers as fitting or not
 END = "</w>"
 NEVER = 1 << 60  # above all ranks
 VISIBLE = re.compile(rb"[!-~]+").fullmatch
 
-#: Token count, and ids as text
-Encoded = tuple[int, bytes]
-
 
 class WordEncoder:
     """Encodes white-space separated pieces of text as the tokenizer file says."""
@@ -53,8 +51,29 @@ class WordEncoder:
         self.longest = max(map(len, self.vocab))
         self.fitting: dict[tuple[str, str], bool] = {}
         self._learn_tokens()
-        self.words: dict[str, Encoded] = {}
-        self.pieces: dict[bytes, Encoded] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
+        self.known_bytes = 0
+        self.older_words, self.older_pieces = self.words, self.pieces
+
+    def forget(self) -> None:
+        """Keep memory bounded: once the encodings take too much, only those still looked up are carried on."""
+        if self.known_bytes > MAX_KNOWN_BYTES:
+            self.older_words, self.older_pieces = self.words, self.pieces
+            self.words, self.pieces, self.known_bytes = {}, {}, 0
+        if len(self.fitting) > MAX_PAIRS:
+            self.fitting = {}
+
+    def _recall(self, wanted: set, known: dict, older: dict) -> set:
+        """The members of ``wanted`` that are in neither table; what only ``older`` holds is added to ``known``."""
+        new = wanted.difference(known)
+        again = new.intersection(older)
+        known.update(zip(again, map(older.__getitem__, again)))
+        self._count(again, known)
+        return new.difference(again)
+
+    def _count(self, added: set, known: dict) -> None:
+        self.known_bytes += sum(map(len, added)) + sum([len(known[k]) for k in added]) + ENTRY_BYTES * len(added)
 
     def _learn_tokens(self) -> None:
         """Fill ``self.made``: the last merge of every token that stays whole when encoded alone."""
@@ -96,8 +115,9 @@ class WordEncoder:
         raise ValueError(f"no token of the vocabulary ends {prefix!r}")
 
     def encode_words(self, words: set[str]) -> None:
-        """Add the encodings of new words to ``self.words``. Sorted words visit their trie depth first."""
+        """Add the encodings of ``words`` to ``self.words``. Sorted words visit their trie depth first."""
         before, lasts = "", [""]
+        words = self._recall(words, self.words, self.older_words)
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word[:-1])))
             del lasts[shared + 1:]
@@ -110,7 +130,8 @@ class WordEncoder:
                 tokens.append(lasts[at])
                 at -= len(lasts[at])
             tokens.reverse()
-            self.words[word] = len(tokens), b" ".join([self.ids[t] for t in tokens])
+            self.words[word] = b" ".join([self.ids[t] for t in tokens])
+        self._count(words, self.words)
 
     def decode(self, ids: bytes) -> bytes:
         """The text of token ids in decimal: their strings in the vocabulary, joined by one space. An unknown id is an error."""
@@ -147,33 +168,30 @@ class WordEncoder:
             found[at].append(word)
         return found
 
-    def lookup(self, pieces: set[bytes]) -> dict[bytes, Encoded]:
-        """The encodings of pieces of text without ASCII white space; the result may hold others too."""
-        if len(self.pieces) > MAX_KNOWN:
-            self.pieces, self.words = {}, {}
-        if len(self.fitting) > MAX_KNOWN:
-            self.fitting = {}
-        new = list(pieces.difference(self.pieces))
+    def lookup(self, pieces: set[bytes]) -> dict[bytes, bytes]:
+        """The token ids of pieces of text without ASCII white space, in decimal; the result may hold others too."""
+        added = self._recall(pieces, self.pieces, self.older_pieces)
+        new = list(added)
         marked = [p for p in new if b"<" in p and self.cut and self.cut.search(p.decode())]
         if marked:  # parts between special tokens are pieces of their own
             parts = {p: [part for part in self.cut.split(p.decode()) if part] for p in marked}
             self.lookup({part.encode() for found in parts.values() for part in found if part not in self.special})
             for piece, found in parts.items():
-                self.pieces[piece] = _joined([(1, b"%d" % self.special[part]) if part in self.special else self.pieces[part.encode()] for part in found])
+                self.pieces[piece] = _joined([b"%d" % self.special[part] if part in self.special else self.pieces[part.encode()] for part in found])
             new = [p for p in new if p not in self.pieces]
         if new:
             split = [words for at in range(0, len(new), 1000) for words in self.words_of(new[at:at + 1000])]
-            self.encode_words(set().union(*split).difference(self.words))
+            self.encode_words(set().union(*split))
             words = self.words
             for piece, found in zip(new, split):
                 self.pieces[piece] = words[found[0]] if len(found) == 1 else _joined([words[w] for w in found])
+        self._count(added, self.pieces)
         return self.pieces
 
 
-def _joined(found: list[Encoded]) -> Encoded:
-    """One encoding from those of consecutive parts, of which some may have no tokens."""
-    found = [e for e in found if e[0]]
-    return sum([e[0] for e in found]), b" ".join([e[1] for e in found])
+def _joined(found: list[bytes]) -> bytes:
+    """The ids of consecutive parts, of which some may have no tokens."""
+    return b" ".join([ids for ids in found if ids] if b"" in found else found)
 
 
 @lru_cache(2)
@@ -197,14 +215,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, columns: tuple[str, .
             for row, end, data, offsets in text_slices(batch.column(1), BYTES_AT_ONCE):
                 text, bounds = data.tobytes(), offsets.tolist()
                 pieces = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
+                encoder.forget()
                 known = encoder.lookup(set().union(*pieces))
                 counts, made = [], [[] for _ in columns]
                 for own in pieces:
-                    found = list(map(known.__getitem__, own))
-                    counts.append(sum(map(itemgetter(0), found)))
-                    if (0, b"") in found:
-                        found = [e for e in found if e[0]]
-                    ids = b" ".join(map(itemgetter(1), found))
+                    ids = _joined(list(map(known.__getitem__, own)))
+                    counts.append(ids.count(b" ") + 1 if ids else 0)
                     decoded = encoder.decode(ids) if decodes else b""
                     for name, values in zip(columns, made):
                         value = ids if name.startswith("ids") else decoded
