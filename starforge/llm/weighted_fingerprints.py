@@ -21,6 +21,7 @@ from starforge.llm.words import cut_lineage, plain, read_documents
 from starforge.operators.ordering import number_rows
 
 SAMPLES = 64
+_AT_ONCE = 4  # samples that one row draws: enough to spare rows, few enough for compiled code to stay small
 _VALUE_BITS = 25  # a sample's number and a digest of its value together fit an int
 
 
@@ -69,22 +70,28 @@ def _weighted_words(one: Column, other: Column) -> Column:
     return _with(F.sort_array(F.concat(hashes(one, 0), hashes(other, 1))), counted)
 
 
-def fingerprints(rows: DataFrame, one: str = "text", other: str = "edited") -> DataFrame:
+def fingerprints(rows: DataFrame, key: str = "doc_id", one: str = "text", other: str = "edited") -> DataFrame:
     """``rows`` with the fingerprints of two text columns in their place, one int per sample; without words an empty array.
 
-    The other columns must tell the rows apart. A word that both texts have is drawn once for both.
+    ``key`` must tell the rows apart; all further columns must be numbers, which Spark's fast hash
+    aggregation can carry along. A word that both texts have is drawn once for both.
     """
-    keys = [c for c in rows.columns if c not in (one, other)]
-    words = rows.select(*keys, F.explode_outer(_weighted_words(F.col(one), F.col(other))).alias("__w"))
-    draws = words.select(*keys, "__w.word", F.col("__w.one").alias("__one"), F.col("__w.other").alias("__other"),
-                         F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))).alias("__sample"))
-    smallest = draws.groupBy(*keys, "__sample").agg(*(F.min(_value(F.col("word"), F.col("__sample"), F.col(c))).alias(c) for c in ("__one", "__other")))
-
-    def samples(value: str) -> Column:
+    carried = [c for c in rows.columns if c not in (key, one, other)]
+    words = rows.select(key, *carried, F.explode_outer(_weighted_words(F.col(one), F.col(other))).alias("__w"))
+    draws = words.select(key, *carried, "__w.word", F.col("__w.one").alias("__one"), F.col("__w.other").alias("__other"),
+                         F.explode(F.array(*map(F.lit, range(0, SAMPLES, _AT_ONCE)))).alias("__first"))
+    smallest = draws.groupBy(key, "__first").agg(*(F.min(c).alias(c) for c in carried), *(
+        F.min(_value(F.col("word"), F.col("__first") + k, F.col(c))).alias(f"{c}{k}") for k in range(_AT_ONCE) for c in ("__one", "__other")))
+
+    def sample(value: Column, number: Column) -> Column:
         digest = F.xxhash64(value).bitwiseAND(F.lit((1 << _VALUE_BITS) - 1))
-        return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), (F.shiftleft(F.col("__sample").cast("long"), _VALUE_BITS) + digest).cast("int"))))
+        return F.when(value.isNotNull(), (F.shiftleft(number.cast("long"), _VALUE_BITS) + digest).cast("int"))
+
+    def samples(name: str) -> Column:
+        drawn = F.array_compact(F.array(*(sample(F.col(f"{name}{k}"), F.col("__first") + k) for k in range(_AT_ONCE))))
+        return F.sort_array(F.flatten(F.collect_list(drawn)))
 
-    return smallest.groupBy(*keys).agg(samples("__one").alias(one), samples("__other").alias(other))
+    return smallest.groupBy(key).agg(*(F.min(c).alias(c) for c in carried), samples("__one").alias(one), samples("__other").alias(other))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -119,8 +126,11 @@ def edited_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how like the edited and the next text they are."""
     rows = edited_documents(read_documents(spark, folder))
-    described = rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.unhex(F.sha2("edited", 256)).alias("digest"), "text", "edited")
-    prints = cut_lineage(fingerprints(described).select("doc_id", "next_id", "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"),
+    digest = F.sha2("edited", 256)
+    parts = [F.conv(F.substring(digest, at, 16), 16, -10).cast("long").alias(f"digest{at}") for at in range(1, 65, 16)]
+    described = rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), *parts, "text", "edited")
+    edited_sha256 = F.lower(F.concat(*(F.lpad(F.hex(f"digest{at}"), 16, "0") for at in range(1, 65, 16))))
+    prints = cut_lineage(fingerprints(described).select("doc_id", "next_id", "n_chars", edited_sha256.alias("edited_sha256"),
                                                         F.col("text").alias("own"), F.col("edited").alias("changed")))
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
     return prints.join(following, "next_id").select(
