@@ -4,8 +4,8 @@ A global window (``Window.orderBy`` without ``partitionBy``) moves every row to
 numbering and ranking operators here instead range-partition the rows on the order, number
 each range locally inside the same stage, cut the lineage with a reliable checkpoint so that
 sampled range bounds and local positions are fixed, and add each range's offset from a table
-with one row per partition. Equal order values always fall in the same range, so ranks are
-exact. Only the per-partition counts (bounded by the partition count) are broadcast.
+with one row per partition. Ranks are found on the distinct values with their counts. Only the
+per-partition counts (bounded by the partition count) are broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from starforge.session import ensure_checkpoint_dir, shuffle_partitions
 
 _PART = "__sf_part"
 _POS = "__sf_pos"
-_FIRST = "__sf_first"
 _OFFSET = "__sf_offset"
 
 
@@ -38,8 +37,7 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
-def _local_positions(df: DataFrame, order: Sequence[Column], partitions: int | None,
-                     tie_col: str | None) -> DataFrame:
+def _local_positions(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
@@ -48,10 +46,6 @@ def _local_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     # evaluated right after the in-partition sort.
     tagged = ranged.select("*", F.spark_partition_id().alias(_PART),
                            F.monotonically_increasing_id().alias(_POS))
-    if tie_col is not None:
-        # Range partitioning on the value also clusters equal values, so this window needs
-        # no further exchange: the first position of each run of equal values.
-        tagged = tagged.withColumn(_FIRST, F.min(_POS).over(Window.partitionBy(tie_col)))
     return tagged.checkpoint(eager=True)
 
 
@@ -74,18 +68,35 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
     Use a unique order (add a tie-breaker) for repeatable numbers.
     """
     sort = [_col(o) for o in order]
-    tagged = _with_offsets(_local_positions(df, sort, partitions, None))
+    tagged = _with_offsets(_local_positions(df, sort, partitions))
     return tagged.withColumn(id_col, F.col(_OFFSET) + _local(_POS) + 1).drop(_PART, _POS, _OFFSET)
 
 
+def rows_before(df: DataFrame, value: str, order: Column, partitions: int | None = None) -> DataFrame:
+    """(``value``, ``rows_before``) for each distinct value: how many rows of ``df`` come strictly before it in ``order``.
+
+    Rows are counted per value before anything is sorted, so a value that most rows share takes
+    no more room in a task than any other.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__sf_n")).repartitionByRange(partitions or shuffle_partitions(spark), order)
+    tagged = counts.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    sums = tagged.groupBy(_PART).agg(F.sum("__sf_n").alias("__sf_sum"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(_PART, F.coalesce(F.sum("__sf_sum").over(earlier), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a size bound that does not grow with the data.
+    return tagged.join(F.broadcast(offsets), _PART).select(value, (F.col(_OFFSET) + F.coalesce(F.sum("__sf_n").over(within), F.lit(0))).alias("rows_before"))
+
+
 def rank_by(df: DataFrame, value: str, rank_col: str, descending: bool = True,
             partitions: int | None = None) -> DataFrame:
     """SQL ``rank()`` over ``value``: 1 + rows strictly before; ties share; NULLs rank last."""
     v = F.col(value)
-    sort = [v.desc_nulls_last() if descending else v.asc_nulls_last()]
-    tagged = _with_offsets(_local_positions(df, sort, partitions, value))
-    return tagged.withColumn(rank_col, F.col(_OFFSET) + _local(_FIRST) + 1).drop(
-        _PART, _POS, _FIRST, _OFFSET)
+    before = rows_before(df, value, v.desc_nulls_last() if descending else v.asc_nulls_last(), partitions)
+    ranks = before.select(v.alias("__sf_value"), (F.col("rows_before") + 1).alias(rank_col))
+    return df.join(ranks, v.eqNullSafe(F.col("__sf_value"))).drop("__sf_value")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:

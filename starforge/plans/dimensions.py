@@ -122,7 +122,11 @@ def build_date_dimension(raw: DataFrame, profile: Profile) -> DataFrame:
     """Observed valid sale dates only, numbered in date order, with calendar attributes."""
     dates = (raw.select(parse_sale_date("sale_date").alias("sale_date"))
              .filter(F.col("sale_date").isNotNull()).distinct())
-    numbered = number_rows(dates, [F.col("sale_date").asc()], "date_id")
+    return date_attributes(number_rows(dates, [F.col("sale_date").asc()], "date_id"), profile)
+
+
+def date_attributes(numbered: DataFrame, profile: Profile) -> DataFrame:
+    """The calendar attributes of dates that have their ``date_id``."""
     d = F.col("sale_date")
     if profile.day_of_week_from_zero:
         return numbered.select(

@@ -225,6 +225,21 @@ MART_STORE_SALES_SQL = _star(STORE_MART_CTE, "SELECT * FROM store_sales_mart")
 MART_SUPPLIER_SALES_SQL = _star(SUPPLIER_MART_CTE, "SELECT * FROM supplier_sales_mart")
 MART_PRODUCT_QUALITY_SQL = _star(QUALITY_MART_CTE, "SELECT * FROM product_quality_mart")
 
+MART_SELLER_SALES_SQL = _with(STAR_CTES, f"""
+SELECT *, rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS rank FROM (
+  SELECT f.seller_id, s.seller_email, s.seller_first_name, s.seller_last_name, s.seller_country,
+         CAST(sum(f.sale_total_price) AS DECIMAL(20,2)) AS total_revenue, count(*) AS sale_count, {_MEAN_PRICE} AS avg_check
+  FROM fact_sales_frame f JOIN dim_seller_frame s USING (seller_id) GROUP BY ALL) AS m""")
+
+CUSTOMER_SEGMENTS_SQL = _with(STAR_CTES, """
+SELECT *,
+       CAST(1 + (5 * (rank() OVER (ORDER BY last_sale_date) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY purchase_count) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY total_spent NULLS FIRST) - 1)) // count(*) OVER () AS INTEGER) AS spend_score
+FROM (SELECT customer_id, max(sale_date) AS last_sale_date, count(*) AS purchase_count,
+             CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS total_spent
+      FROM fact_sales_frame GROUP BY customer_id)""")
+
 REPORT_CATEGORY_REVENUE_SQL = _star(PRODUCT_MART_CTE, """
 SELECT product_category, CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue,
        CAST(sum(sale_count) AS BIGINT) AS sale_count, count(*) AS product_count

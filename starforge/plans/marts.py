@@ -121,6 +121,14 @@ def supplier_sales_mart(wh: Warehouse) -> DataFrame:
     return rank_by(mart, REVENUE, "rank")
 
 
+def seller_sales_mart(wh: Warehouse) -> DataFrame:
+    """Per seller with sales: revenue, sales and mean sale, ranked by revenue."""
+    seller = wh.dim_seller.select("seller_id", "seller_email", "seller_first_name", "seller_last_name", "seller_country")
+    joined = _sales_totals(wh.fact_sales, "seller_id").join(seller, "seller_id")
+    mart = joined.select(*seller.columns, REVENUE, "sale_count", _mean().alias("avg_check"))
+    return rank_by(mart, REVENUE, "rank")
+
+
 def product_quality_mart(wh: Warehouse) -> DataFrame:
     per_product = _sales_totals(wh.fact_sales, "product_id")
     product = wh.dim_product.select("product_id", "product_name", "product_rating", "product_reviews")
@@ -170,6 +178,11 @@ def mart_supplier_sales(spark: SparkSession, folder: str) -> DataFrame:
     return supplier_sales_mart(star_for(spark, folder))
 
 
+def mart_seller_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller with sales: name, country, revenue, count and mean sale, ranked."""
+    return seller_sales_mart(star_for(spark, folder))
+
+
 def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per product with sales: rating, summed reviews, revenue, count and two ranks."""
     return product_quality_mart(star_for(spark, folder))

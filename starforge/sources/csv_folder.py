@@ -34,6 +34,7 @@ from starforge.session import ensure_checkpoint_dir
 SALES_PREFIX = "MOCK_DATA"
 SALES_SUFFIX = ".csv"
 # A quoted section: a quote, then any text in which quotes only appear doubled, then a quote.
+UNCLOSED = -1  # number of fields of a line in quotes that the file does not close
 QUOTED_SECTION = r'"[^"]*(?:""[^"]*)*"'
 # Stands for "missing" while parsing, so that a quoted empty field stays empty text.
 _MISSING = "\u0000"
@@ -60,8 +61,8 @@ def discover(spark: SparkSession, folder: str) -> DataFrame:
     return picked.select("file_name", F.row_number().over(order).cast("int").alias("file_order"))
 
 
-def physical_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, block_start, seq, line) for every line of every sales file.
+def physical_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """(file_name, block_start, seq, line) for every line of every sales file of a folder or list of paths.
 
     Files are read with Spark's splittable line reader, so one large file is spread over many
     tasks like any other input. ``block_start`` is the byte offset of the file split that holds
@@ -84,7 +85,8 @@ def records(lines: DataFrame) -> DataFrame:
     Counting lines and quotes is done per file split (a window bounded by the split size), and
     the splits of a file are chained through a table with one row per split, so no task ever
     holds a whole file. Each line then carries its record's first line number, and the lines of
-    records spanning several lines are grouped back together.
+    records spanning several lines are grouped back together. If a file ends inside quotes, each line
+    of its last record is returned alone, with ``UNCLOSED`` for its number of fields.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     split_key = ["file_name", "block_start"]
@@ -126,11 +128,14 @@ def records(lines: DataFrame) -> DataFrame:
     whole = F.coalesce((F.col("source_line") == F.col("line_no")) & (F.col("q") % 2 == 0), F.lit(False))
     single = assigned.filter(whole).select("file_name", "source_line", F.col("line").alias("record"))
     grouped = assigned.filter(~whole).groupBy("file_name", "source_line").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"), (F.sum("q") % 2 == 1).alias("open"))
     text = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
-    out = single.unionByName(grouped.select("file_name", "source_line", text.alias("record")))
+    out = single.unionByName(grouped.filter("not open").select("file_name", "source_line", text.alias("record")))
     unquoted = F.regexp_replace("record", QUOTED_SECTION, "")
-    return out.withColumn("field_count", F.size(F.split(unquoted, ",", -1)))
+    out = out.withColumn("field_count", F.size(F.split(unquoted, ",", -1)))
+    # Where a file ends inside quotes, nobody knows where the record should have ended.
+    lost = grouped.filter("open").select("file_name", F.inline("parts"))
+    return out.unionByName(lost.select("file_name", F.col("line_no").alias("source_line"), F.col("line").alias("record"), F.lit(UNCLOSED).alias("field_count")))
 
 
 def _parse(record: Column, width: int) -> Column:
@@ -197,7 +202,7 @@ def _convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return F.when(present, value), ~present | value.isNotNull()
 
 
-def load_typed(spark: SparkSession, folder: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_typed(spark: SparkSession, folder: str | list[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed positional load of every sales record: (rows, quarantine).
 
     Fields bind by position to the 50 declared names and types. A record with another field
@@ -217,7 +222,7 @@ def load_typed(spark: SparkSession, folder: str, strict: bool = False) -> tuple[
         if dtype != T.StringType():
             checks.append(F.when(~ok, F.lit(name)))
     bad_fields = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    reason = (F.when(F.col("field_count") != width,
+    reason = (F.when(F.col("field_count") == UNCLOSED, F.lit("in a quoted field that never ends")).when(F.col("field_count") != width,
                      F.concat(F.lit("expected 50 fields, found "), F.col("field_count").cast("string")))
               .when(F.size("bad") > 0, F.concat(F.lit("not a number: "), F.array_join("bad", ", "))))
     staged = parsed.select("file_name", "source_line", "record", F.col("field_count"),
@@ -230,6 +235,6 @@ def load_typed(spark: SparkSession, folder: str, strict: bool = False) -> tuple[
     rows = staged.filter(F.col("reason").isNull()).select(
         F.col("file_name").alias("source_file"), "source_line", *SALE_NAMES)
     quarantine = staged.filter(F.col("reason").isNotNull()).select(
-        F.col("file_name").alias("source_file"), "source_line", "reason", F.col("record").alias("raw_record"))
+        F.col("file_name").alias("source_file"), "source_line", F.col("record").alias("raw_record"), "reason")
     return rows, quarantine
 

@@ -27,7 +27,7 @@ def decode_payloads(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "m
     The parser ignores what follows the first value of a text. Each payload is therefore parsed
     inside an object and inside a list: only a single JSON object fits in both.
     """
-    value, strict = F.col("msg_value"), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    value, strict = F.col("msg_value"), {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     in_object = F.from_json(F.concat(F.lit('{"payload":'), value, F.lit("}")), _WRAPPED_SCHEMA,
                             {**strict, "columnNameOfCorruptRecord": _CORRUPT})
     in_list = F.from_json(F.concat(F.lit("[["), value, F.lit("]]")), "array<array<struct<id: string>>>", strict)
@@ -43,12 +43,17 @@ def decoded_fields(staged: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_
     return staged.filter(F.col("decoded")).select(*carry, *[F.col(f"payload.{n}").alias(n) for n in SALE_NAMES])
 
 
+def decoded_messages(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key")) -> DataFrame:
+    """The columns ``carry`` and the 50 text fields of every message that holds a JSON object."""
+    return decoded_fields(decode_payloads(messages, carry), carry)
+
+
 def json_decode(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded rows, quarantine) for a DataFrame of (msg_seq, msg_key, msg_value, ...)."""
     staged = decode_payloads(messages)
     quarantine = staged.filter(~F.col("decoded")).select(
-        "msg_seq", F.when(F.col("msg_value").isNull(), F.lit("null payload"))
-        .otherwise(F.lit("not a JSON object")).alias("reason"), F.col("msg_value").alias("raw_value"))
+        "msg_seq", "msg_key", F.col("msg_value").alias("raw_value"),
+        F.when(F.col("msg_value").isNull(), F.lit("null payload")).otherwise(F.lit("not a JSON object")).alias("reason"))
     return decoded_fields(staged), quarantine
 
 

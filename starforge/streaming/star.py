@@ -134,8 +134,8 @@ FACT_COLUMNS = ["sale_id", "customer_id", "seller_id", "product_id", "store_name
                 "total_amount", "sale_date"]
 
 
-class StreamStar:
-    """The tables of one streaming star schema under ``root``."""
+class BatchTables:
+    """Tables under ``root`` of which every micro-batch writes its own folder, so that a repeated batch replaces what it wrote."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -160,6 +160,10 @@ class StreamStar:
     def _written(self, table: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(table)}/batch_id={batch_id}")
 
+
+class StreamStar(BatchTables):
+    """The tables of one streaming star schema under ``root``."""
+
     # -- one micro-batch ---------------------------------------------------------------------
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -285,8 +289,12 @@ def run(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, avai
     With ``available_now`` the query drains what is in the topic and stops; otherwise it
     keeps running on ``processing_time`` triggers until stopped.
     """
-    star = StreamStar(spark, root)
-    writer = stream.writeStream.foreachBatch(star.apply).option("checkpointLocation", checkpoint)
+    return start(stream, StreamStar(spark, root), checkpoint, available_now, processing_time)
+
+
+def start(stream: DataFrame, tables: BatchTables, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+    """Start a query that hands every micro-batch to ``tables.apply``."""
+    writer = stream.writeStream.foreachBatch(tables.apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -151,3 +151,16 @@ def test_files_keep_their_own_header(spark):
     assert set(rows) == {"1", "2", "5"} and rows["2"][SALE_NAMES[-1]] == ""
     sent = {r.msg_key: json.loads(r.msg_value) for r in jobs.csv_messages(spark, folder).collect()}
     assert list(sent["2"]) == SALE_NAMES[:-1] and sent["5"]["note"] == "new" and len(sent["1"]) == len(SALE_NAMES)
+
+
+def test_a_quote_left_open_rejects_each_line_by_itself(spark):
+    folder = tempfile.mkdtemp(prefix="open-")
+    _write(folder, "MOCK_DATA.csv", SALE_NAMES, [_record(1), _record(2, product_description="two\nlines")])
+    good = ",".join(_record(3))
+    with open(os.path.join(folder, "MOCK_DATA.csv"), "a", encoding="utf-8") as f:  # made up: the quote before "open" is never closed
+        f.write(f'4,"open\n{good}\n\nlast\n')
+    rows, rejected = csv_folder.load_typed(spark, folder)
+    assert sorted(r.id for r in rows.collect()) == [1, 2]
+    found = rejected.orderBy("source_line").collect()
+    assert [(r.source_line, r.raw_record) for r in found] == [(5, '4,"open'), (6, good), (7, ""), (8, "last")]
+    assert {r.reason for r in found} == {"in a quoted field that never ends"}
