@@ -21,7 +21,7 @@ from starforge.llm.words import cut_lineage, plain, read_documents
 from starforge.operators.ordering import number_rows
 
 SAMPLES = 64
-_AT_ONCE = 4  # samples that one row draws: enough to spare rows, few enough for compiled code to stay small
+_AT_ONCE = 2  # samples that one row draws: enough to spare rows, few enough for compiled code to stay small
 _VALUE_BITS = 25  # a sample's number and a digest of its value together fit an int
 
 
