@@ -9,6 +9,9 @@ of their generalised Jaccard similarity: the sum of the smaller weights over tha
 This is done for each of SAMPLES samples, with every distinct word drawn anew from the hash of the
 word and the sample's number. All samples make up the fingerprint, and the share of equal ones
 estimates the similarity, whatever the weights.
+
+Most draws are too large to be the smallest of a text, which a bound without logarithms shows. Only
+the others are worked out and grouped.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from starforge.llm.words import cut_lineage, plain, read_documents
 from starforge.operators.ordering import number_rows
 
 SAMPLES = 64
-_AT_ONCE = 2  # samples that one row draws: enough to spare rows, few enough for compiled code to stay small
+_REACH = 30.0  # the smallest value of a text of n words is over _REACH / n with a probability of exp(-_REACH)
 _VALUE_BITS = 25  # a sample's number and a digest of its value together fit an int
 
 
@@ -35,22 +38,42 @@ def _uniform(bits: Column) -> Column:
     return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / float(2**32)
 
 
+def _product(word: Column, sample: Column, number: int) -> Column:
+    """Two uniform draws multiplied; the negative logarithm is a gamma variable of shape 2."""
+    bits = F.xxhash64(word, sample, F.lit(number))
+    return _uniform(bits) * _uniform(F.shiftrightunsigned(bits, 32))
+
+
+def _offset(word: Column, sample: Column) -> Column:
+    return _uniform(F.xxhash64(word, sample, F.lit(2)))
+
+
 def _value(word: Column, sample: Column, log_weight: Column) -> Column:
     """The logarithm of a word's value in one sample; null without a weight."""
-    first, second, third = (F.xxhash64(word, sample, F.lit(i)) for i in range(3))
-    rate = -F.log(_uniform(first) * _uniform(F.shiftrightunsigned(first, 32)))
-    height = -F.log(_uniform(second) * _uniform(F.shiftrightunsigned(second, 32)))
-    offset = _uniform(third)
+    rate, height, offset = -F.log(_product(word, sample, 0)), -F.log(_product(word, sample, 1)), _offset(word, sample)
     return F.log(height) - rate * (F.floor(log_weight / rate + offset) - offset + 1)
 
 
+def _least(word: Column, sample: Column, single: Column) -> Column:
+    """A lower bound of a word's value times its weight, by arithmetic alone.
+
+    It takes -log(x) >= 4 / (1 + x) - 2, and x**s >= 1 / (1 + s * (1 / x - 1)) for s from 0 to 1. That
+    power s is known before rounding only for ``single`` words, of weight 1; for others it is taken as 1.
+    """
+    power = F.when(single, 1 - _offset(word, sample)).otherwise(1.0)
+    return (4 / (1 + _product(word, sample, 1)) - 2) / (1 + power * (1 / _product(word, sample, 0) - 1))
+
+
 def _weighted_words(one: Column, other: Column) -> Column:
-    """(word, one, other) for each distinct word of two texts: its hash and the logarithm of its count in either, null for none."""
+    """(word, one, other, share) for each distinct word of two texts.
+
+    These are its hash, its count in either text (null for none), and the larger of its shares of their words.
+    """
     def hashes(text: Column, mark: int) -> Column:
         words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
         return F.transform(words, lambda w: F.shiftleft(F.xxhash64(w), 1).bitwiseOR(F.lit(mark)))
 
-    def counted(found: Column) -> Column:
+    def counted(found: Column, n_one: Column, n_other: Column) -> Column:
         # Sorted, a word's hashes from the first text come right before those from the second.
         starts = F.filter(F.transform(found, lambda h, i: F.when((i == 0) | (F.get(found, i - 1) != h), i)), lambda i: i.isNotNull())
 
@@ -58,16 +81,20 @@ def _weighted_words(one: Column, other: Column) -> Column:
             def weight(i: Column, k: Column) -> Column:
                 own, end, after = F.get(found, i), F.get(at, k + 1), F.get(at, k + 2)
                 mark, second = own.bitwiseAND(F.lit(1)), F.get(found, end) == own.bitwiseOR(F.lit(1))
-                log = F.log((end - i).cast("double"))
+                in_one, in_other = F.when(mark == 0, end - i), F.when(mark == 1, end - i).when(second, after - end)
                 return F.when((mark == 0) | (i == 0) | (F.get(found, i - 1) != own - 1), F.struct(
-                    F.shiftright(own, 1).alias("word"), F.when(mark == 0, log).alias("one"),
-                    F.when(mark == 1, log).when(second, F.log((after - end).cast("double"))).alias("other")))
+                    F.shiftright(own, 1).alias("word"), in_one.alias("one"), in_other.alias("other"),
+                    F.greatest(in_one / n_one, in_other / n_other).alias("share")))
 
             return F.filter(F.transform(F.slice(at, 1, F.size(at) - 2), weight), lambda w: w.isNotNull())
 
         return _with(F.concat(starts, F.array(F.size(found), F.size(found))), weights)
 
-    return _with(F.sort_array(F.concat(hashes(one, 0), hashes(other, 1))), counted)
+    def both(texts: Column) -> Column:
+        sizes = [F.greatest(F.size(texts[name]), F.lit(1)) for name in ("one", "other")]
+        return _with(F.sort_array(F.concat(texts["one"], texts["other"])), lambda found: counted(found, *sizes))
+
+    return _with(F.struct(hashes(one, 0).alias("one"), hashes(other, 1).alias("other")), both)
 
 
 def fingerprints(rows: DataFrame, key: str = "doc_id", one: str = "text", other: str = "edited") -> DataFrame:
@@ -78,20 +105,20 @@ def fingerprints(rows: DataFrame, key: str = "doc_id", one: str = "text", other:
     """
     carried = [c for c in rows.columns if c not in (key, one, other)]
     words = rows.select(key, *carried, F.explode_outer(_weighted_words(F.col(one), F.col(other))).alias("__w"))
-    draws = words.select(key, *carried, "__w.word", F.col("__w.one").alias("__one"), F.col("__w.other").alias("__other"),
-                         F.explode(F.array(*map(F.lit, range(0, SAMPLES, _AT_ONCE)))).alias("__first"))
-    smallest = draws.groupBy(key, "__first").agg(*(F.min(c).alias(c) for c in carried), *(
-        F.min(_value(F.col("word"), F.col("__first") + k, F.col(c))).alias(f"{c}{k}") for k in range(_AT_ONCE) for c in ("__one", "__other")))
-
-    def sample(value: Column, number: Column) -> Column:
+    word, number = F.col("word"), F.col("__sample")
+    weighted = words.select(
+        key, *carried, "__w.word", *(F.log(F.col(f"__w.{c}").cast("double")).alias(f"__{c}") for c in ("one", "other")),
+        (F.greatest("__w.one", "__w.other") == 1).alias("__single"), (F.col("__w.share") * _REACH).alias("__reach"))
+    draws = weighted.select("*", F.explode(F.array(*map(F.lit, range(SAMPLES)))).alias("__sample"))
+    near = draws.filter(F.when(word.isNull(), number == 0).otherwise(_least(word, number, F.col("__single")) <= F.col("__reach")))
+    smallest = near.groupBy(key, "__sample").agg(*(F.min(c).alias(c) for c in carried), *(
+        F.min(_value(word, number, F.col(c))).alias(c) for c in ("__one", "__other")))
+
+    def samples(value: Column) -> Column:
         digest = F.xxhash64(value).bitwiseAND(F.lit((1 << _VALUE_BITS) - 1))
-        return F.when(value.isNotNull(), (F.shiftleft(number.cast("long"), _VALUE_BITS) + digest).cast("int"))
-
-    def samples(name: str) -> Column:
-        drawn = F.array_compact(F.array(*(sample(F.col(f"{name}{k}"), F.col("__first") + k) for k in range(_AT_ONCE))))
-        return F.sort_array(F.flatten(F.collect_list(drawn)))
+        return F.sort_array(F.collect_list(F.when(value.isNotNull(), (F.shiftleft(number.cast("long"), _VALUE_BITS) + digest).cast("int"))))
 
-    return smallest.groupBy(key).agg(*(F.min(c).alias(c) for c in carried), samples("__one").alias(one), samples("__other").alias(other))
+    return smallest.groupBy(key).agg(*(F.min(c).alias(c) for c in carried), samples(F.col("__one")).alias(one), samples(F.col("__other")).alias(other))
 
 
 def likeness(one: Column, other: Column) -> Column:
