@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from starforge.llm.words import read_documents
 from starforge.sources.tables import table_path
 
-MAX_FIT_ROWS = 4000  # labelled rows that the classifier is fitted on
-MAX_FIT_CHARS = 20_000  # of each of those rows; scores always take whole texts
+MAX_FIT_ROWS = 4000  # labelled rows that the classifier is fitted on, with their whole texts
 MAX_TERMS = 20_000
 DIMENSIONS = 48
 HIDDEN = 24
@@ -153,7 +152,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(MAX_FIT_ROWS)  # few rows: ids and labels only
-    rows = docs.select("doc_id", F.left("text", F.lit(MAX_FIT_CHARS)).alias("text")).join(F.broadcast(chosen), "doc_id").toPandas()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
     rows = rows.sort_values(["doc_id", "label"])
     return fit_quality(rows["text"].tolist(), rows["label"].astype(int).tolist())
 

@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm.words import phrase_hashes, plain, read_documents, text_slices, word_hashes
+from starforge.llm.words import cut_lineage, phrase_hashes, plain, read_documents, text_slices, word_hashes
+from starforge.operators.ordering import number_rows
 from starforge.session import shuffle_partitions
 
 WINDOW = 20
@@ -47,8 +48,9 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
 def _earlier(phrases: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of phrases that also occur earlier, by document and start, and of the first occurrence of each."""
     order = np.argsort(phrases)
-    equal = phrases[order[1:]] == phrases[order[:-1]]
-    some = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))]
+    equal = np.zeros(len(phrases) + 1, bool)  # to the one before, in order
+    equal[1:-1] = phrases[order[1:]] == phrases[order[:-1]]
+    some = order[equal[1:] | equal[:-1]]
     some = some[np.lexsort((starts[some], docs[some], phrases[some]))]
     first = np.ones(len(some), bool)
     first[1:] = phrases[some[1:]] != phrases[some[:-1]]
@@ -131,9 +133,20 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for every document; ``kept`` holds the words that are left, joined by one space.
 
-    Documents of fewer than WINDOW words, null and empty ones keep all they have.
+    Documents of fewer than WINDOW words, null and empty ones keep all they have. Rows that share an
+    id, or have none, are documents of their own: null ids come first, and equal ids go by their text.
     """
-    spans = repeated_factors(docs, id_col, text_col).groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    texts = plain(docs, id_col, text_col)
+    if texts.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return _without_repeats(texts)
+    placed = cut_lineage(number_rows(texts, ["doc_id", "text"], "place"))
+    kept = _without_repeats(placed.select(F.col("place").alias("doc_id"), "text")).withColumnRenamed("doc_id", "place")
+    return placed.select("doc_id", "place").join(kept, "place").drop("place")
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """``remove_repeats`` for (doc_id, text) with unique ids and no nulls."""
+    spans = repeated_factors(texts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +164,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = plain(docs, id_col, text_col).join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    rows = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

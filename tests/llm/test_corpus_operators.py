@@ -120,6 +120,15 @@ def near_copies() -> list[str]:
     return texts
 
 
+def test_repeated_passages_keep_one_text_of_rows_that_share_an_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, other = " ".join(words[:30]), " ".join(words[30:])
+    rows = [(7, first), (7, first), (7, other), (None, other), (9, first), (9, "short")]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found) == [
+        (0, 30, 0), (7, 30, 0), (7, 30, 30), (7, 30, 30), (9, 1, 0), (9, 30, 30)]
+
+
 @pytest.mark.parametrize("part_shingles", [similar_sets.PART_SHINGLES, 900])
 def test_similar_groups(spark, docs, rows, monkeypatch, part_shingles):
     monkeypatch.setattr(similar_sets, "PART_SHINGLES", part_shingles)
