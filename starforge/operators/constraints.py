@@ -19,18 +19,18 @@ def duplicate_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def dangling_references(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``col`` matches no ``parent_col``; NULL references pass."""
-    refs = child.select(F.col(col).alias("__sf_ref")).filter(F.col("__sf_ref").isNotNull())
-    keys = parent.select(F.col(parent_col).alias("__sf_ref"))
-    missing = refs.join(keys, "__sf_ref", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("issue_count"))
+    return unmatched_references(child.filter(F.col(col).isNotNull()), col, parent, parent_col)
 
 
 def unmatched_references(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Rows of ``child`` whose ``col`` matches no ``parent_col``; a NULL counts as unmatched."""
-    refs = child.select(F.col(col).alias("__sf_ref"))
+    """Rows of ``child`` whose ``col`` matches no ``parent_col``; a NULL counts as unmatched.
+
+    Rows are counted per reference first, so the join moves one row per distinct value.
+    """
+    refs = child.groupBy(F.col(col).alias("__sf_ref")).agg(F.count(F.lit(1)).alias("__sf_n"))
     keys = parent.select(F.col(parent_col).alias("__sf_ref"))
     missing = refs.join(keys, "__sf_ref", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("issue_count"))
+    return missing.agg(F.coalesce(F.sum("__sf_n"), F.lit(0)).cast("long").alias("issue_count"))
 
 
 def rule_counts(df: DataFrame, rules: Sequence[tuple[str, str, object]]) -> DataFrame:

@@ -84,20 +84,16 @@ def _verdict(source: str, dimension: str, tolerance: float | None) -> Column:
 
 
 def _cardinality(wh: Warehouse, distinct, source_col: str, tolerance: float | None) -> DataFrame:
-    """Source distinct keys (one aggregate pass) against dimension sizes, as four rows."""
+    """Source distinct keys (one scan of the source) against dimension sizes, as four rows."""
     tables = wh.tables()
-    src = _keyed_sources(wh.raw).agg(*[distinct(key).alias(name) for name, _, key, _ in ENTITY_KEYS])
-    parts = []
-    for name, dim, _, _ in ENTITY_KEYS:
-        # The source aggregate is one row; it is joined to each one-row dimension count on a
-        # constant key, a broadcast of one row rather than a cross product.
-        dim_count = tables[dim].agg(F.count(F.lit(1)).alias("dimension_count"), F.lit(1).alias("__one"))
-        side = src.select(F.col(name).cast("long").alias(source_col), F.lit(1).alias("__one"))
-        row = side.join(F.broadcast(dim_count), "__one").select(
-            F.lit(name).alias("check_name"), source_col, "dimension_count",
-            _verdict(source_col, "dimension_count", tolerance).alias("status"))
-        parts.append(row)
-    return _stack(parts)
+    found = _keyed_sources(wh.raw).agg(*[distinct(key).cast("long").alias(name) for name, _, key, _ in ENTITY_KEYS])
+    source = found.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias(source_col)) for name, *_ in ENTITY_KEYS])))
+    sizes = _stack([
+        _labelled("check_name", name, tables[dim].agg(F.count(F.lit(1)).alias("dimension_count"))) for name, dim, *_ in ENTITY_KEYS])
+    # One row per dimension on either side.
+    return source.join(F.broadcast(sizes), "check_name").select(
+        "check_name", source_col, "dimension_count", _verdict(source_col, "dimension_count", tolerance).alias("status"))
 
 
 def cardinality(wh: Warehouse) -> DataFrame:

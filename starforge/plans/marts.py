@@ -37,32 +37,38 @@ def _mean(total: str = REVENUE, count: str = "priced_count") -> Column:
     return mean_half_up(F.col(total), F.col(count))
 
 
-def product_sales_mart(wh: Warehouse) -> DataFrame:
+def product_sales_totals(wh: Warehouse) -> DataFrame:
     per_product = _sales_totals(wh.fact_sales, "product_id")
     product = wh.dim_product.select("product_id", "product_name", "product_category",
                                     "product_rating", "product_reviews")
     joined = per_product.join(product, "product_id")
-    mart = joined.select(
+    return joined.select(
         "product_id", "product_name", "product_category", REVENUE, "total_quantity", "sale_count",
         F.col("product_rating").cast("decimal(7,5)").alias("avg_rating"),
         (F.col("product_reviews").cast("long") * F.col("sale_count")).alias("total_reviews"),
     )
-    return rank_by(mart, REVENUE, "rank")
 
 
-def customer_sales_mart(wh: Warehouse) -> DataFrame:
+def product_sales_mart(wh: Warehouse) -> DataFrame:
+    return rank_by(product_sales_totals(wh), REVENUE, "rank")
+
+
+def customer_sales_totals(wh: Warehouse) -> DataFrame:
     per_customer = _sales_totals(wh.fact_sales, "customer_id")
     customer = wh.dim_customer.select("customer_id", "customer_first_name", "customer_last_name",
                                       "customer_country")
     joined = per_customer.join(customer, "customer_id")
-    mart = joined.select(
+    return joined.select(
         "customer_id", "customer_first_name", "customer_last_name", "customer_country",
         F.col(REVENUE).alias("total_spent"),
         F.col("sale_count").alias("purchase_count"),
         _mean().alias("avg_check"),
         full_name("customer_first_name", "customer_last_name").alias("customer_name"),
     )
-    return rank_by(mart, "total_spent", "rank")
+
+
+def customer_sales_mart(wh: Warehouse) -> DataFrame:
+    return rank_by(customer_sales_totals(wh), "total_spent", "rank")
 
 
 def time_sales_mart(wh: Warehouse) -> DataFrame:
@@ -88,16 +94,19 @@ def time_sales_mart(wh: Warehouse) -> DataFrame:
     )
 
 
-def store_sales_mart(wh: Warehouse) -> DataFrame:
+def store_sales_totals(wh: Warehouse) -> DataFrame:
     per_store = _sales_totals(wh.fact_sales, "store_id")
     store = wh.dim_store.select("store_id", "store_name", "store_city", "store_country")
     joined = per_store.join(store, "store_id")
-    mart = joined.select("store_id", "store_name", "store_city", "store_country", REVENUE,
+    return joined.select("store_id", "store_name", "store_city", "store_country", REVENUE,
                          "sale_count", _mean().alias("avg_check"))
-    return rank_by(mart, REVENUE, "rank")
 
 
-def supplier_sales_mart(wh: Warehouse) -> DataFrame:
+def store_sales_mart(wh: Warehouse) -> DataFrame:
+    return rank_by(store_sales_totals(wh), REVENUE, "rank")
+
+
+def supplier_sales_totals(wh: Warehouse) -> DataFrame:
     """Per supplier of sold products; products without a supplier form one all-NULL group.
 
     ``avg_product_price`` is the product price averaged over the group's fact rows, so it is
@@ -115,10 +124,13 @@ def supplier_sales_mart(wh: Warehouse) -> DataFrame:
     )
     supplier = wh.dim_supplier.select("supplier_id", "supplier_name", "supplier_country")
     named = per_supplier.join(supplier, "supplier_id", "left")
-    mart = named.select("supplier_id", "supplier_name", "supplier_country", REVENUE,
+    return named.select("supplier_id", "supplier_name", "supplier_country", REVENUE,
                         mean_half_up(F.col("__price_total"), F.col("__priced_sales")).alias("avg_product_price"),
                         "sale_count")
-    return rank_by(mart, REVENUE, "rank")
+
+
+def supplier_sales_mart(wh: Warehouse) -> DataFrame:
+    return rank_by(supplier_sales_totals(wh), REVENUE, "rank")
 
 
 def seller_sales_mart(wh: Warehouse) -> DataFrame:
@@ -129,16 +141,19 @@ def seller_sales_mart(wh: Warehouse) -> DataFrame:
     return rank_by(mart, REVENUE, "rank")
 
 
-def product_quality_mart(wh: Warehouse) -> DataFrame:
+def product_quality_totals(wh: Warehouse) -> DataFrame:
     per_product = _sales_totals(wh.fact_sales, "product_id")
     product = wh.dim_product.select("product_id", "product_name", "product_rating", "product_reviews")
     joined = per_product.join(product, "product_id")
-    mart = joined.select(
+    return joined.select(
         "product_id", "product_name", "product_rating",
         (F.col("product_reviews").cast("long") * F.col("sale_count")).alias("total_reviews"),
         REVENUE, "sale_count",
     )
-    by_rating = rank_by(mart, "product_rating", "rating_rank")
+
+
+def product_quality_mart(wh: Warehouse) -> DataFrame:
+    by_rating = rank_by(product_quality_totals(wh), "product_rating", "rating_rank")
     return rank_by(by_rating, "total_reviews", "reviews_rank")
 
 

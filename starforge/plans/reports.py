@@ -2,7 +2,8 @@
 geography, rating extremes and the rating/sales correlation.
 
 Each report is a small query over a mart (one row per entity with sales), so its shuffles
-carry mart rows, never sales. Top lists use a per-partition top-k merged once
+carry mart rows, never sales. Only the top stores need a mart's ranks; the others read its
+totals, which are not ranked. Top lists use a per-partition top-k merged once
 (``TakeOrderedAndProject``) with the entity id as the last tie-breaker.
 """
 
@@ -142,12 +143,12 @@ def most_reviewed(quality_mart: DataFrame, products: DataFrame, k: int = 10) ->
 
 def report_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, sale count and product count per product category."""
-    return category_revenue(marts.product_sales_mart(star_for(spark, folder)))
+    return category_revenue(marts.product_sales_totals(star_for(spark, folder)))
 
 
 def report_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with sales and their spend per customer country."""
-    return customers_by_country(marts.customer_sales_mart(star_for(spark, folder)))
+    return customers_by_country(marts.customer_sales_totals(star_for(spark, folder)))
 
 
 def report_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,30 +168,30 @@ def report_top_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store city and per store country in one result."""
-    return sales_by_geography(marts.store_sales_mart(star_for(spark, folder)))
+    return sales_by_geography(marts.store_sales_totals(star_for(spark, folder)))
 
 
 def report_top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest-revenue suppliers, products without a supplier left out."""
-    return top_suppliers(marts.supplier_sales_mart(star_for(spark, folder)))
+    return top_suppliers(marts.supplier_sales_totals(star_for(spark, folder)))
 
 
 def report_sales_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, sale count and supplier count per supplier country."""
-    return sales_by_supplier_country(marts.supplier_sales_mart(star_for(spark, folder)))
+    return sales_by_supplier_country(marts.supplier_sales_totals(star_for(spark, folder)))
 
 
 def report_rating_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Highest- and lowest-rated products with sales, ties kept."""
-    return rating_extremes(marts.product_quality_mart(star_for(spark, folder)))
+    return rating_extremes(marts.product_quality_totals(star_for(spark, folder)))
 
 
 def report_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of product rating and number of sales."""
-    return rating_correlation(marts.product_quality_mart(star_for(spark, folder)))
+    return rating_correlation(marts.product_quality_totals(star_for(spark, folder)))
 
 
 def report_most_reviewed(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with sales that have the most reviews of their own."""
     wh = star_for(spark, folder)
-    return most_reviewed(marts.product_quality_mart(wh), wh.dim_product)
+    return most_reviewed(marts.product_quality_totals(wh), wh.dim_product)

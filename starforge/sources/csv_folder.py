@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions.numbers import decimal_from_text, int_from_text
 from starforge.operators.evaluation import with_column_once
+from starforge.operators.ordering import number_rows
 from starforge.schemas import SALE_FIELDS, SALE_NAMES, T
 from starforge.session import ensure_checkpoint_dir
 
@@ -56,9 +57,7 @@ def discover(spark: SparkSession, folder: str) -> DataFrame:
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", f"{SALES_PREFIX}*{SALES_SUFFIX}")
                .load(folder).select(_name_of(F.col("path")).alias("file_name")))
     picked = listing.filter(_picked(F.col("file_name"))).distinct()
-    order = Window.orderBy("file_name")
-    # One row per file: the listing is small next to the data it names.
-    return picked.select("file_name", F.row_number().over(order).cast("int").alias("file_order"))
+    return number_rows(picked, ["file_name"], "file_order").select("file_name", F.col("file_order").cast("int").alias("file_order"))
 
 
 def physical_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:

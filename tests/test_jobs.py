@@ -7,8 +7,9 @@ import os
 import pytest
 
 from starforge.plans import marts
-from starforge.plans.jobs import build_star_schema, publish_marts, read_warehouse, write_warehouse
+from starforge.plans.jobs import build_star_schema, publish_csv_folder, publish_marts, read_warehouse, write_warehouse
 from starforge.plans.warehouse import TABLE_NAMES, Warehouse, fact_sales, snowflake_for
+from starforge.schemas import SALE_NAMES
 from starforge.session import new_run_dir
 from starforge.sources import storage
 from starforge.sources.tables import read_raw_sales
@@ -53,3 +54,15 @@ def test_a_replaced_source_is_built_anew(spark, root, tmp_path):
         rows.write.mode("overwrite").parquet(f"{folder}/pet_sales.parquet")
         counts.append(fact_sales(spark, folder).count())
     assert counts[0] < counts[1]
+
+
+def test_published_messages_are_stored_and_counted_per_file(spark, tmp_path):
+    header, rest = ",".join(SALE_NAMES), "," * (len(SALE_NAMES) - 1)
+    files = {"MOCK_DATA.csv": [f"1{rest}", "2,too,short", rest], "MOCK_DATA (1).csv": [f"7{rest}"], "MOCK_DATA (2).csv": []}
+    for name, records in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in [header, *records]))
+    namespace = new_run_dir(spark, "test-topic")
+    sent = publish_csv_folder(spark, f"file:{tmp_path}", namespace)
+    assert [(r.msg_order, r.msg_key) for r in sent.orderBy("msg_order").collect()] == [(1, "7"), (2, "1"), (3, None)]
+    counts = {r.source_file: r.messages for r in storage.read_table(spark, namespace, "message_counts").collect()}
+    assert counts == {"MOCK_DATA (1).csv": 1, "MOCK_DATA.csv": 2, None: 3}
