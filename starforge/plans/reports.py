@@ -2,7 +2,7 @@
 geography, rating extremes and the rating/sales correlation.
 
 Each report is a small query over a mart (one row per entity with sales), so its shuffles
-carry mart rows, never sales. Only the top stores need a mart's ranks; the others read its
+carry mart rows, never sales. Only top stores and suppliers show a mart's ranks; others read its
 totals, which are not ranked. Top lists use a per-partition top-k merged once
 (``TakeOrderedAndProject``) with the entity id as the last tie-breaker.
 """
@@ -173,7 +173,7 @@ def report_sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest-revenue suppliers, products without a supplier left out."""
-    return top_suppliers(marts.supplier_sales_totals(star_for(spark, folder)))
+    return top_suppliers(marts.supplier_sales_mart(star_for(spark, folder)))
 
 
 def report_sales_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
