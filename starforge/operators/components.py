@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from starforge.session import ensure_checkpoint_dir
+from starforge.session import new_run_dir
+from starforge.sources.storage import stored_copy
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -16,22 +17,22 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     equi-joins whose skewed side adaptive execution splits, so a value with very many partners is no burden
     to one task.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    graph = pairs.select("a", "b").filter("a <> b").distinct().checkpoint()
+    run = new_run_dir(pairs.sparkSession, "components")
+    graph = stored_copy(pairs.select("a", "b").filter("a <> b").distinct(), run, "graph")
     merges: list[DataFrame] = []
     while not graph.isEmpty():
         turn = F.lit(len(merges))
         both = graph.union(graph.select("b", "a"))
         first = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", turn).alias("at"), F.col("b").alias("node"))).alias("first"))
         own = F.struct(F.xxhash64("a", turn).alias("at"), F.col("a").alias("node"))
-        merged = first.select(F.col("a").alias("node"), F.least(own, "first")["node"].alias("root")).checkpoint()
+        merged = stored_copy(first.select(F.col("a").alias("node"), F.least(own, "first")["node"].alias("root")), run, f"merged{len(merges)}")
         merges.append(merged)
         for end in ("a", "b"):
             graph = graph.join(merged.toDF(end, "root"), end).drop(end).withColumnRenamed("root", end)
-        graph = graph.select("a", "b").filter("a <> b").distinct().checkpoint()
+        graph = stored_copy(graph.select("a", "b").filter("a <> b").distinct(), run, f"graph{len(merges)}")
     if not merges:
         return graph.toDF("node", "root")
     roots = merges.pop()
     while merges:  # each round held more nodes than the one after it
         roots = merges.pop().join(roots.toDF("root", "end"), "root", "left").select("node", F.coalesce("end", "root").alias("root"))
-    return roots
+    return stored_copy(roots, run, "roots")

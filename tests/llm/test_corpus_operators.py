@@ -160,6 +160,16 @@ def test_components_of_paths_and_stars(spark):
     assert len({roots[i] for i in range(41)}) == 1 and len({roots[100 + i] for i in range(30)}) == 1 and roots[0] != roots[100]
 
 
+def _planned_digits(df):
+    """Length of the number of bytes that Spark expects ``df`` to have."""
+    return len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def test_planned_size_does_not_grow_with_the_rounds(spark):
+    roots = connected_components(spark.range(100).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b"))
+    assert _planned_digits(roots) < 8 and roots.count() == 101 and roots.select("root").distinct().count() == 1
+
+
 def test_hilbert_neighbours_touch():
     grid = np.array(np.meshgrid(*[range(8)] * 3)).reshape(3, -1)
     path = grid[:, np.argsort(shards.hilbert_index(grid, 3))]

@@ -48,3 +48,9 @@ def test_identities_equal_union_find(spark):
 def test_no_pairs_have_no_components(spark):
     assert connected_components(spark.createDataFrame([("a", "a")], "a string, b string")).count() == 0
     assert resolve_identities(spark.createDataFrame([], "sale_customer_id int, customer_email string")).count() == 0
+
+
+def test_planned_size_does_not_grow_with_the_rounds(spark):
+    roots = connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(str(roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 8
+    assert roots.count() == 101 and roots.select("root").distinct().count() == 1
