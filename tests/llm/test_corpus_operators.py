@@ -170,6 +170,14 @@ def test_planned_size_does_not_grow_with_the_rounds(spark):
     assert _planned_digits(roots) < 8 and roots.count() == 101 and roots.select("root").distinct().count() == 1
 
 
+def test_chain_of_similar_texts_is_planned_with_real_sizes(spark):
+    words = [f"w{i}" for i in range(400)]  # made up for the test: each text is linked with the next few
+    docs = spark.createDataFrame([(i * 7919 % 331, " ".join(words[i:i + 60])) for i in range(331)], "doc_id long, text string").repartition(8)
+    found = similar_sets.similar_groups(docs)
+    assert _planned_digits(found) < 150
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_hilbert_neighbours_touch():
     grid = np.array(np.meshgrid(*[range(8)] * 3)).reshape(3, -1)
     path = grid[:, np.argsort(shards.hilbert_index(grid, 3))]
