@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.components import connected_components, stars
 from starforge.llm.words import cut_lineage, phrase_hashes, plain, read_documents, small_side, text_slices, word_hashes
+from starforge.session import new_run_dir
+from starforge.sources.storage import stored_copy
 
 SHINGLE = 2
 SIGNATURE = 64
@@ -141,7 +143,8 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all distinct sets (set_id, signature) which the forest finds similar."""
     turn = (F.col("turn") * DEPTHS[0]).cast("int")
     turned = F.concat(F.expr(f"substring(signature, turn * {DEPTHS[0]} + 1)"), F.expr(f"substring(signature, 1, turn * {DEPTHS[0]})"))
-    rows = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn")).withColumn("turned", turned)
+    orders = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
+    rows = stored_copy(orders, new_run_dir(sets.sparkSession, "forest"), "orders").withColumn("turned", turned)
     found = []
     for depth in DEPTHS:
         keyed = rows.withColumn("region", F.xxhash64("turn", F.expr(f"substring(turned, 1, {depth})")))

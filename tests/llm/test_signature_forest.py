@@ -65,3 +65,11 @@ def test_runs_stay_together():
     assert [r for run in runs for r in run.column(1).to_pylist()] == list(range(len(keys)))
     seen = [set(run.column(0).to_pylist()) for run in runs]
     assert sum(map(len, seen)) == 40
+
+
+def test_orders_are_laid_out_once(spark, monkeypatch):
+    monkeypatch.setattr(forest, "REGION", 6)
+    sets = spark.range(40).selectExpr("id AS set_id", "cast(repeat('a', 64) AS binary) AS signature")
+    edges = forest.candidate_edges(sets)
+    assert "explode" not in edges._jdf.queryExecution().optimizedPlan().toString()
+    assert {v for r in edges.collect() for v in r} == set(range(40))
