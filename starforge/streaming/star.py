@@ -134,6 +134,18 @@ FACT_COLUMNS = ["sale_id", "customer_id", "seller_id", "product_id", "store_name
                 "total_amount", "sale_date"]
 
 
+TASK_BYTES = 8 << 20  # message text that one task decodes
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """The messages of ``batch``, dealt over enough tasks for their text.
+
+    Files of messages compress well, so a task that reads as many bytes as Spark gives it can unpack gigabytes.
+    """
+    size = batch.agg(F.sum(F.octet_length("msg_value"))).first()[0] or 0
+    return batch.repartition(-(-size // TASK_BYTES), "msg_seq") if size > TASK_BYTES else batch
+
+
 class BatchTables:
     """Tables under ``root`` of which every micro-batch writes its own folder, so that a repeated batch replaces what it wrote."""
 
@@ -294,7 +306,7 @@ def run(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, avai
 
 def start(stream: DataFrame, tables: BatchTables, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
     """Start a query that hands every micro-batch to ``tables.apply``."""
-    writer = stream.writeStream.foreachBatch(tables.apply).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: tables.apply(spread(batch), batch_id)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -86,3 +86,17 @@ def test_tables_do_not_depend_on_batches_or_restarts(spark):
     once = _snapshot(_run(spark, per_file=8))
     assert _snapshot(_run(spark, per_file=1)) == once
     assert _snapshot(_run(spark, per_file=2, restart_after=2)) == once
+
+
+def test_text_of_a_batch_is_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(streaming, "TASK_BYTES", 1000)
+    base, tasks = tempfile.mkdtemp(prefix="stream-"), []
+
+    class Counted(streaming.BatchTables):
+        def apply(self, batch, batch_id):
+            tasks.append((batch.rdd.getNumPartitions(), batch.count()))
+
+    os.makedirs(f"{base}/topic")
+    _write_topic(spark, f"{base}/topic", 8)
+    streaming.start(streaming.message_stream(spark, f"{base}/topic"), Counted(spark, base), f"{base}/ckpt").awaitTermination()
+    assert tasks == [(-(-sum(len(v.encode()) for _, _, v in TOPIC) // 1000), len(TOPIC))]
