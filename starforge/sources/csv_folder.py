@@ -177,7 +177,8 @@ def records_by_header(spark: SparkSession, folder: str) -> DataFrame:
     parsed = with_column_once(joined, "p", _parse(F.col("record"), width))
     values = F.array(*[F.coalesce(c, F.lit("")) for c in _fields("p", width)])
     fields = F.map_from_arrays(F.col("columns")["name"], F.transform(F.col("columns")["at"], lambda i: F.get("values", i)))
-    return parsed.withColumn("values", values).select(F.col("file_name").alias("source_file"), "source_line", fields.alias("fields"))
+    # Inside the function below, the array would be built again for each of its own fields.
+    return with_column_once(parsed, "values", values).select(F.col("file_name").alias("source_file"), "source_line", fields.alias("fields"))
 
 
 def read_text_by_header(spark: SparkSession, folder: str, names: Sequence[str] = SALE_NAMES) -> DataFrame:

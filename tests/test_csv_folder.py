@@ -164,3 +164,11 @@ def test_a_quote_left_open_rejects_each_line_by_itself(spark):
     found = rejected.orderBy("source_line").collect()
     assert [(r.source_line, r.raw_record) for r in found] == [(5, '4,"open'), (6, good), (7, ""), (8, "last")]
     assert {r.reason for r in found} == {"in a quoted field that never ends"}
+
+
+def test_a_record_is_unpacked_once(spark, tmp_path):
+    (tmp_path / "MOCK_DATA.csv").write_text("id,name\n1,a\n2,b\n")
+    rows = csv_folder.records_by_header(spark, str(tmp_path))
+    lookup = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "map_from_arrays" in line]
+    assert lookup and not any("coalesce" in line for line in lookup)
+    assert sorted((r.fields for r in rows.collect()), key=lambda f: f["id"]) == [{"id": "1", "name": "a"}, {"id": "2", "name": "b"}]
