@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.components import connected_components, stars
 from starforge.llm.words import cut_lineage, phrase_hashes, plain, read_documents, small_side, text_slices, word_hashes
-from starforge.session import new_run_dir
+from starforge.session import new_run_dir, shuffle_partitions
 from starforge.sources.storage import stored_copy
 
 SHINGLE = 2
@@ -143,27 +144,28 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all distinct sets (set_id, signature) which the forest finds similar."""
     turn = (F.col("turn") * DEPTHS[0]).cast("int")
     turned = F.concat(F.expr(f"substring(signature, turn * {DEPTHS[0]} + 1)"), F.expr(f"substring(signature, 1, turn * {DEPTHS[0]})"))
-    orders = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
-    rows = stored_copy(orders, new_run_dir(sets.sparkSession, "forest"), "orders").withColumn("turned", turned)
-    found = []
+    turns = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
+    rows = stored_copy(turns, new_run_dir(sets.sparkSession, "forest"), "orders").withColumn("turned", turned)
+    orders, firsts = [], []
     for depth in DEPTHS:
         keyed = rows.withColumn("region", F.xxhash64("turn", F.expr(f"substring(turned, 1, {depth})")))
         dense = small_side(keyed.groupBy("region").count().filter(F.col("count") > REGION).select("region"))
         none = dense.isEmpty()
         sparse = keyed if none else keyed.join(dense, "region", "left_anti")
-        order = sparse.select("region", "set_id", "signature", "turned").repartition("region").sortWithinPartitions("region", "turned").drop("turned")
-        found.append(order.mapInArrow(_compare_neighbours, "a long, b long"))
+        orders.append(sparse.select("region", "set_id", "signature", "turned"))
         if none:
             break
         inside = keyed.join(dense, "region")
         first = small_side(inside.groupBy("region").agg(F.min(F.struct("set_id", "signature")).alias("first")))
         rows = cut_lineage(inside.join(first, "region"))
-        found.append(rows.select("set_id", "signature", "first.set_id", "first.signature").toDF("a", "x", "b", "y").mapInArrow(_compare_with_first, "a long, b long"))
+        firsts.append(rows.select("set_id", "signature", "first.set_id", "first.signature").toDF("a", "x", "b", "y"))
         rows = rows.drop("region", "first")
-    every = found[0]
-    for edges in found[1:]:
-        every = every.union(edges)
-    return every
+    every = reduce(DataFrame.union, orders).repartition("region").sortWithinPartitions("region", "turned").drop("turned")
+    found = every.mapInArrow(_compare_neighbours, "a long, b long")
+    if firsts:  # all depths share the tasks of one
+        pairs = reduce(DataFrame.union, firsts).coalesce(shuffle_partitions(sets.sparkSession))
+        found = found.union(pairs.mapInArrow(_compare_with_first, "a long, b long"))
+    return found
 
 
 def link_groups(sets: list[np.ndarray]) -> np.ndarray:
@@ -225,17 +227,39 @@ def _follow_links(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(found)], ["set_id", "group_id"])
 
 
+def links_between(sets: list[np.ndarray], asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set marked in ``asked``, with the sets not marked that are linked to it."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    others = np.flatnonzero(~asked)
+    others = others[np.argsort(sizes[others], kind="stable")]
+    if not len(others):
+        return
+    known, ids = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+    lengths, own = sizes[others], np.zeros(len(known), bool)
+    starts = np.append(0, np.cumsum(lengths))
+    for x in np.flatnonzero(asked):
+        low = np.searchsorted(5 * lengths, 4 * sizes[x])  # a linked set has 4/5 to 5/4 of the size
+        high = np.searchsorted(4 * lengths, 5 * sizes[x], "right")
+        if low == high:
+            continue
+        at = np.searchsorted(known, sets[x])
+        at[at == len(known)] = 0
+        mine = at[known[at] == sets[x]]
+        own[mine] = True
+        common = np.add.reduceat(own[ids[starts[low]:starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        own[mine] = False
+        yield x, others[low:high][linked(common, lengths[low:high], sizes[x])]
+
+
 def _link_rest(batches: Batches) -> Batches:
     """Links from sets that a chunk's shared set does not reach to sets of other groups, as edges between groups."""
     for rows in whole_runs(batches, 3):
         for chunk in _runs(rows, 3):
-            asked, group, sets = chunk.column(3).to_numpy(zero_copy_only=False), chunk.column(4).to_numpy(), _read_sets(chunk.column(5))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            starts, every = np.cumsum(sizes) - sizes, np.concatenate(sets)
+            asked, group = chunk.column(3).to_numpy(zero_copy_only=False), chunk.column(4).to_numpy()
             pairs = [np.zeros((2, 0), np.int64)]
-            for x in np.flatnonzero(asked):
-                common = np.add.reduceat(np.isin(every, sets[x]), starts, dtype=np.int64)
-                near = np.unique(group[linked(common, sizes, sizes[x]) & ~asked & (group != group[x])])
+            for x, found in links_between(_read_sets(chunk.column(5)), asked):
+                near = np.unique(group[found])
+                near = near[near != group[x]]
                 pairs.append(np.stack((np.full(len(near), group[x]), near)))
             yield _edges(np.concatenate(pairs, axis=1))
 

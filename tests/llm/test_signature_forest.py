@@ -73,3 +73,20 @@ def test_orders_are_laid_out_once(spark, monkeypatch):
     edges = forest.candidate_edges(sets)
     assert "explode" not in edges._jdf.queryExecution().optimizedPlan().toString()
     assert {v for r in edges.collect() for v in r} == set(range(40))
+
+
+def test_all_depths_are_compared_together(spark, monkeypatch):
+    monkeypatch.setattr(forest, "REGION", 6)
+    sets = spark.range(40).selectExpr("id AS set_id", "cast(repeat('a', 64) AS binary) AS signature")
+    plan = forest.candidate_edges(sets)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2
+
+
+def test_links_between_some_sets_and_the_others():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 30, n)).astype(np.uint64) for n in rng.integers(15, 120, 80)]
+    asked = rng.random(80) < 0.4
+    found = {(x, y) for x, others in forest.links_between(sets, asked) for y in others.tolist()}
+    every = [set(s.tolist()) for s in sets]
+    assert found == {(x, y) for x in np.flatnonzero(asked) for y in np.flatnonzero(~asked) if 100 * len(every[x] & every[y]) >= 80 * len(every[x] | every[y])}
+    assert found and not list(forest.links_between(sets[:3], np.ones(3, bool)))
