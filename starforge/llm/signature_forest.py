@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.components import connected_components, stars
-from starforge.llm.words import cut_lineage, phrase_hashes, plain, read_documents, small_side, text_slices, word_hashes
+from starforge.llm.words import cut_lineage, large_side, phrase_hashes, plain, read_documents, small_side, text_slices, word_hashes
 from starforge.session import new_run_dir, shuffle_partitions
 from starforge.sources.storage import stored_copy
 
@@ -302,7 +302,7 @@ def confirm_links(texts: DataFrame, places: DataFrame) -> DataFrame:
     groups = cut_lineage(_in_order(dealt.select(keys), ["root", "chunk"], _follow_links, "set_id long, group_id long").distinct())
     if not large:
         return groups
-    known = sets.filter("chunks > 1").join(groups, "set_id").withColumn("asked", F.col("group_id") != F.col("root"))
+    known = sets.filter("chunks > 1").join(large_side(groups), "set_id").withColumn("asked", F.col("group_id") != F.col("root"))
     packs = small_side(known.filter("asked").groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / (8 * PART_SHINGLES)).alias("packs")))
     known = known.join(packs, "root")
     keys = ["root", "chunk", "pack", "asked", "group_id", "shingles"]
@@ -310,7 +310,7 @@ def confirm_links(texts: DataFrame, places: DataFrame) -> DataFrame:
     others = known.withColumn("asked", F.lit(False)).withColumn("chunk", _dealt("chunks")).withColumn("pack", _all("packs"))
     more = _in_order(asked.select(keys).union(others.select(keys)), ["root", "chunk", "pack"], _link_rest, "a long, b long")
     joined = connected_components(more).toDF("group_id", "end")
-    return groups.join(joined, "group_id", "left").select("set_id", F.coalesce("end", "group_id").alias("group_id"))
+    return groups.join(large_side(joined), "group_id", "left").select("set_id", F.coalesce("end", "group_id").alias("group_id"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -327,14 +327,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sets = cut_lineage(rows.filter("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature")))
     parts = connected_components(candidate_edges(sets)).withColumnRenamed("node", "set_id")
-    members = cut_lineage(sets.drop("signature").join(parts, "set_id"))
-    chunks = members.groupBy("root").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("chunks"))
-    groups = confirm_links(texts, small_side(members.join(chunks, "root").select("doc_id", "root", "chunks", "set_id")))
-    smallest = groups.join(members, "set_id").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
-    joined = groups.join(smallest, "group_id").select("set_id", "component_id")
-    known = sets.join(joined, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    members = cut_lineage(sets.drop("signature").join(large_side(parts), "set_id"))
+    chunks = small_side(members.groupBy("root").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("chunks")).filter("chunks > 1"))
+    places = members.join(chunks, "root", "left").select("doc_id", "root", F.coalesce("chunks", F.lit(1)).alias("chunks"), "set_id")
+    groups = confirm_links(texts, small_side(places))
+    smallest = groups.join(large_side(members), "set_id").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
+    joined = groups.join(small_side(smallest), "group_id").select("set_id", "component_id")
+    known = sets.join(large_side(joined), "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
-    return rows.join(known, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return rows.join(large_side(known), "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
