@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.functions.dates import parse_sale_date
 from starforge.functions.numbers import decimal_from_text, int_from_text, is_decimal_text, is_int_text
+from starforge.operators.evaluation import with_column_once
 from starforge.operators.ordering import number_rows
 from starforge.schemas import MESSAGE_SCHEMA
 from starforge.sources.messages import decode_payloads, decoded_fields
@@ -134,6 +135,24 @@ FACT_COLUMNS = ["sale_id", "customer_id", "seller_id", "product_id", "store_name
                 "total_amount", "sale_date"]
 
 
+def _rejection(fails: Column, target: str, reason: Column | str) -> Column:
+    return F.when(fails, F.struct(F.lit(target).alias("target"), F.lit(reason).alias("reason")))
+
+
+def rejections(staged: DataFrame) -> DataFrame:
+    """(msg_seq, target, reason, raw_value): each message that could not be applied, once per target table.
+
+    All tables judge a message in one pass, so a task reads its share of the text once, however many tables there are.
+    """
+    decoded = F.col("decoded")
+    found = [_rejection(~decoded, "all", F.when(F.col("msg_value").isNull(), "null payload").otherwise("not a JSON object")),
+             *(_rejection(decoded & dim.present & ~dim.converts, dim.table, dim.reason) for dim in map(spec, DIMENSIONS)),
+             _rejection(decoded & fact_present() & ~fact_converts(), "fact_sales", "ids, sale date, quantity or amount do not convert")]
+    fields = staged.select("msg_seq", "msg_value", "decoded", "payload.*")
+    judged = with_column_once(fields, "found", F.array_compact(F.array(*found)))
+    return judged.select("msg_seq", F.inline("found"), F.col("msg_value").alias("raw_value"))
+
+
 TASK_BYTES = 8 << 20  # message text that one task decodes
 
 
@@ -182,30 +201,21 @@ class StreamStar(BatchTables):
         staged = decode_payloads(batch, carry=("msg_seq", "msg_key")).persist()
         try:
             decoded = decoded_fields(staged)
-            rejected = [staged.filter(~F.col("decoded")).select(
-                "msg_seq", F.lit("all").alias("target"),
-                F.when(F.col("msg_value").isNull(), F.lit("null payload"))
-                .otherwise(F.lit("not a JSON object")).alias("reason"),
-                F.col("msg_value").alias("raw_value"))]
-            raw = staged.select("msg_seq", F.col("msg_value").alias("raw_value"))
             # The tables of one batch are independent, so their jobs are submitted together and
             # share the executors; a micro-batch then costs its slowest table, not their sum.
             steps = [functools.partial(self._apply_dimension, decoded, spec(t), batch_id) for t in DIMENSIONS]
             steps += [functools.partial(self._apply_upsert, decoded, batch_id),
-                      functools.partial(self._apply_fact, decoded, batch_id)]
+                      functools.partial(self._apply_fact, decoded, batch_id),
+                      functools.partial(self._write, rejections(staged), "quarantine", batch_id)]
             with ThreadPoolExecutor(max_workers=len(steps)) as pool:
                 done = [pool.submit(inheritable_thread_target(step)) for step in steps]
-                results = [d.result() for d in done]
-            rejected += [r for r in results if r is not None]
-            bad = functools.reduce(DataFrame.unionByName, rejected[1:])
-            bad = bad.join(raw, "msg_seq").select("msg_seq", "target", "reason", "raw_value")
-            self._write(rejected[0].unionByName(bad), "quarantine", batch_id)
+                for d in done:
+                    d.result()
         finally:
             staged.unpersist()
 
-    def _apply_dimension(self, decoded: DataFrame, dim: StreamDimension, batch_id: int) -> DataFrame:
-        applies = decoded.filter(dim.present)
-        good = applies.filter(dim.converts).select(*[v.alias(n) for n, v in dim.values], "msg_seq")
+    def _apply_dimension(self, decoded: DataFrame, dim: StreamDimension, batch_id: int) -> None:
+        good = decoded.filter(dim.present).filter(dim.converts).select(*[v.alias(n) for n, v in dim.values], "msg_seq")
         firsts = good.groupBy(*dim.columns).agg(F.min("msg_seq").alias("first_seq"))
         seen = self._earlier(f"seen_{dim.table}", batch_id)
         if seen is not None:
@@ -218,8 +228,6 @@ class StreamStar(BatchTables):
         newest = firsts.groupBy(*dim.key).agg(
             F.max_by(F.struct(*dim.columns, "first_seq"), "first_seq").alias("r")).select("r.*")
         self._write(newest, dim.table, batch_id)
-        return applies.filter(~dim.converts).select("msg_seq", F.lit(dim.table).alias("target"),
-                                                    F.lit(dim.reason).alias("reason"))
 
     def _apply_upsert(self, decoded: DataFrame, batch_id: int) -> None:
         customer = spec(CUSTOMER)
@@ -229,9 +237,8 @@ class StreamStar(BatchTables):
             F.max_by(F.struct(*customer.columns, F.col("msg_seq").alias("last_seq")), "msg_seq").alias("r"))
         self._write(latest.select("r.*"), "upsert_customer", batch_id)
 
-    def _apply_fact(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        applies = decoded.filter(fact_present())
-        rows = applies.filter(fact_converts()).select("msg_seq", *fact_values())
+    def _apply_fact(self, decoded: DataFrame, batch_id: int) -> None:
+        rows = decoded.filter(fact_present()).filter(fact_converts()).select("msg_seq", *fact_values())
         log = self._earlier("fact_log", batch_id)
         offset = 0
         if log is not None:
@@ -241,9 +248,6 @@ class StreamStar(BatchTables):
         self._write(fact, "fact_sales", batch_id)
         written = self._written("fact_sales", batch_id).count()
         self._write(self.spark.range(1).select(F.lit(written).cast("long").alias("rows")), "fact_log", batch_id)
-        return applies.filter(~fact_converts()).select(
-            "msg_seq", F.lit("fact_sales").alias("target"),
-            F.lit("ids, sale date, quantity or amount do not convert").alias("reason"))
 
     # -- reading the tables back --------------------------------------------------------------
 

@@ -100,3 +100,23 @@ def test_text_of_a_batch_is_dealt_over_tasks(spark, monkeypatch):
     _write_topic(spark, f"{base}/topic", 8)
     streaming.start(streaming.message_stream(spark, f"{base}/topic"), Counted(spark, base), f"{base}/ckpt").awaitTermination()
     assert tasks == [(-(-sum(len(v.encode()) for _, _, v in TOPIC) // 1000), len(TOPIC))]
+
+
+def test_quarantine_reads_each_message_once(spark, monkeypatch):
+    # Messages of two topic partitions can share a number; each keeps its own text.
+    same_number = [(7, k, v) for _, k, v in TOPIC[5:7]]
+    rows = spark.createDataFrame(same_number, "msg_seq long, msg_key string, msg_value string")
+    scans, write = [], streaming.StreamStar._write
+
+    def counted(self, df, table, batch_id):
+        if table == "quarantine":
+            scans.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        write(self, df, table, batch_id)
+
+    monkeypatch.setattr(streaming.StreamStar, "_write", counted)
+    tables = streaming.StreamStar(spark, tempfile.mkdtemp(prefix="stream-"))
+    tables.apply(rows, 0)
+    cut, bad = same_number[0][2], same_number[1][2]
+    assert sorted((r.target, r.raw_value) for r in tables.quarantine().collect()) == [
+        ("all", cut), ("dim_customer", bad), ("dim_product", bad), ("fact_sales", bad)]
+    assert scans == [1]
