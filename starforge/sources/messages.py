stream_star: decode each micro-batch once

Symptom: With 140,000 messages, the job parsed every payload twice, and several executors each parsed the same batch again.
Evidence: The jobs of seven tables started together on a batch that was not stored yet; 321 MB of shuffled data were read where 238 MB had been written.
Fix: The quarantine is written first and fills the stored batch, which holds only the fields that tables use. A payload with one closing brace, at its end, is parsed once.
Effect: at 1 GB of input CPU 1036 -> 1016 s, shuffle 2.32 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 53.89 -> 27.76 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3282 -> 2809 s, shuffle 15.27 -> 15.19 GB, spill 0.00 -> 0.00 GB, read 314.21 -> 167.99 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 966 -> 946 s, shuffle 2.33 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 52.44 -> 27.76 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -8,6 +8,8 @@ corrupt-record column, so decoding is one JVM-side projection without a Python p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
@@ -25,27 +27,28 @@ def decode_payloads(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "m
     """Add ``payload`` (the parsed struct) and ``decoded`` (True for a JSON object).
 
     The parser ignores what follows the first value of a text. Each payload is therefore parsed
-    inside an object and inside a list: only a single JSON object fits in both.
+    inside an object and inside a list: only a single JSON object fits in both. A text whose only
+    closing brace ends it has no room for a second value, so most payloads are parsed once.
     """
     value, strict = F.col("msg_value"), {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     in_object = F.from_json(F.concat(F.lit('{"payload":'), value, F.lit("}")), _WRAPPED_SCHEMA,
                             {**strict, "columnNameOfCorruptRecord": _CORRUPT})
     in_list = F.from_json(F.concat(F.lit("[["), value, F.lit("]]")), "array<array<struct<id: string>>>", strict)
-    staged = with_column_once(messages.select(*carry, "msg_value"), "parsed",
-                              F.struct(in_object.alias("whole"), F.get(F.get(in_list, 0), 0).isNotNull().alias("alone")))
+    alone = F.when(value.rlike(r"^\{[^}]*\}$"), True).otherwise(F.get(F.get(in_list, 0), 0).isNotNull())
+    staged = with_column_once(messages.select(*carry, "msg_value"), "parsed", F.struct(in_object.alias("whole"), alone.alias("alone")))
     ok = (F.col("parsed.alone") & F.col("parsed.whole.payload").isNotNull()
           & F.col(f"parsed.whole.{_CORRUPT}").isNull())
     return staged.select(*carry, "msg_value", F.col("parsed.whole.payload").alias("payload"),
                          F.coalesce(ok & value.isNotNull(), F.lit(False)).alias("decoded"))
 
 
-def decoded_fields(staged: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key")) -> DataFrame:
-    return staged.filter(F.col("decoded")).select(*carry, *[F.col(f"payload.{n}").alias(n) for n in SALE_NAMES])
+def decoded_fields(staged: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key"), names: Sequence[str] = SALE_NAMES) -> DataFrame:
+    return staged.filter(F.col("decoded")).select(*carry, *[F.col(f"payload.{n}").alias(n) for n in names])
 
 
-def decoded_messages(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key")) -> DataFrame:
-    """The columns ``carry`` and the 50 text fields of every message that holds a JSON object."""
-    return decoded_fields(decode_payloads(messages, carry), carry)
+def decoded_messages(messages: DataFrame, carry: tuple[str, ...] = ("msg_seq", "msg_key"), names: Sequence[str] = SALE_NAMES) -> DataFrame:
+    """The columns ``carry`` and the text fields ``names``, by default all 50, of every message that holds a JSON object."""
+    return decoded_fields(decode_payloads(messages, carry), carry, names)
 
 
 def json_decode(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

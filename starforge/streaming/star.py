@@ -106,6 +106,11 @@ def spec(table: str) -> StreamDimension:
 
 _FACT_IDS = ("sale_customer_id", "sale_seller_id", "sale_product_id")
 
+# The payload's fields that any of the tables reads.
+TABLE_FIELDS = (*_FACT_IDS, *(f"{who}_{part}" for who in ("customer", "seller") for part in ("first_name", "last_name", "email", "country")),
+                "product_name", "product_category", "product_price", "store_name", "store_city", "store_country",
+                "sale_date", "sale_quantity", "sale_total_price")
+
 
 def _all(conds: list[Column]) -> Column:
     return functools.reduce(lambda a, b: a & b, conds)
@@ -198,15 +203,19 @@ class StreamStar(BatchTables):
     # -- one micro-batch ---------------------------------------------------------------------
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staged = decode_payloads(batch, carry=("msg_seq", "msg_key")).persist()
+        staged = decode_payloads(batch, carry=("msg_seq",))
+        # All tables read the stored batch, so it holds only the fields that they use.
+        staged = staged.withColumn("payload", F.struct(*(f"payload.{name}" for name in TABLE_FIELDS))).persist()
         try:
-            decoded = decoded_fields(staged)
-            # The tables of one batch are independent, so their jobs are submitted together and
-            # share the executors; a micro-batch then costs its slowest table, not their sum.
+            decoded = decoded_fields(staged, ("msg_seq",), TABLE_FIELDS)
+            # The quarantine looks at every message, so writing it first decodes the batch once for all
+            # tables; jobs that start together would each decode it on the executors they run on.
+            self._write(rejections(staged), "quarantine", batch_id)
+            # The other tables are independent, so their jobs are submitted together and share the
+            # executors; a micro-batch then costs its slowest table, not their sum.
             steps = [functools.partial(self._apply_dimension, decoded, spec(t), batch_id) for t in DIMENSIONS]
             steps += [functools.partial(self._apply_upsert, decoded, batch_id),
-                      functools.partial(self._apply_fact, decoded, batch_id),
-                      functools.partial(self._write, rejections(staged), "quarantine", batch_id)]
+                      functools.partial(self._apply_fact, decoded, batch_id)]
             with ThreadPoolExecutor(max_workers=len(steps)) as pool:
                 done = [pool.submit(inheritable_thread_target(step)) for step in steps]
                 for d in done:

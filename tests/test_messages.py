@@ -43,7 +43,7 @@ def test_only_a_single_object_is_decoded(spark):
     """Made-up payloads close to a JSON object."""
     good = ['{"id": "1"}', '\n\t{"id": "1"}', '{"id": "1"} \n', "{}"]
     bad = ['{"id": NaN}', '{"id": Infinity}', '{"id":"1"} trailing', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"},"x":{"id":"2"}', '{"id":"1"}}, x', "{'id':'1'}",
-           '[{"id":"1"}]', "null", "", '"id"', "7"]
+           '{"id":"1","x":{"id":"2"}', 'null,"payload":{"id":"1"}', '[{"id":"1"}]', "null", "", '"id"', "7"]
     df = spark.createDataFrame([(i, None, v) for i, v in enumerate(good + bad)], "msg_seq long, msg_key string, msg_value string")
     decoded, quarantine = json_decode(df)
     assert sorted(r.msg_seq for r in decoded.collect()) == list(range(len(good)))

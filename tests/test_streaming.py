@@ -120,3 +120,20 @@ def test_quarantine_reads_each_message_once(spark, monkeypatch):
     assert sorted((r.target, r.raw_value) for r in tables.quarantine().collect()) == [
         ("all", cut), ("dim_customer", bad), ("dim_product", bad), ("fact_sales", bad)]
     assert scans == [1]
+
+
+def test_a_batch_is_decoded_before_its_tables_share_it(spark, monkeypatch):
+    written, stored, write = [], [], streaming.StreamStar._write
+
+    def noted(self, df, table, batch_id):
+        leaf = df._jdf.queryExecution().withCachedData().collectLeaves().head()
+        if leaf.nodeName() == "InMemoryRelation":
+            stored.append((table, leaf.cacheBuilder().isCachedColumnBuffersLoaded()))
+        write(self, df, table, batch_id)
+        written.append(table)
+
+    monkeypatch.setattr(streaming.StreamStar, "_write", noted)
+    rows = spark.createDataFrame(TOPIC, "msg_seq long, msg_key string, msg_value string")
+    streaming.StreamStar(spark, tempfile.mkdtemp(prefix="stream-")).apply(rows, 0)
+    assert written[0] == "quarantine"
+    assert len(stored) > 4 and [table for table, loaded in stored if not loaded] == ["quarantine"]
