op7_bpe_encoding: find the tokens of only those prefixes that a word needs

Symptom: Most of the query's CPU time went to Python code that encodes words not seen before.
Evidence: A profile over 10,000 documents spent 32 of 48 CPU seconds there. It found the last token of every prefix of every new word, also of words that are one token, and walked through all older encodings for each slice of text.
Fix: The walk along the trie starts from the whole word and asks for a shorter prefix only when a token fits in front of it. Older encodings are looked up instead of walked through.
Effect: at 0.6 GB of input CPU 737 -> 721 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 60 -> 57 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8611 -> 6001 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 199 -> 132 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 324 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,6 +27,7 @@ BYTES_AT_ONCE = 1 << 20  # of text whose words are held together; a longer text
 MAX_KNOWN_BYTES = 1 << 26  # that a Python worker's encodings may take before only those in use are carried on
 ENTRY_BYTES = 130  # of Python objects for one encoding, besides its text
 MAX_PAIRS = 200_000  # of tokens that a Python worker remembers as fitting or not
+MAX_DEPTH = 100  # characters of a word whose prefixes are looked up by recursion
 END = "</w>"
 NEVER = 1 << 60  # above all ranks
 VISIBLE = re.compile(rb"[!-~]+").fullmatch
@@ -67,10 +68,11 @@ class WordEncoder:
     def _recall(self, wanted: set, known: dict, older: dict) -> set:
         """The members of ``wanted`` that are in neither table; what only ``older`` holds is added to ``known``."""
         new = wanted.difference(known)
-        again = new.intersection(older)
+        missing = new.difference(older)  # looks up the new ones; an intersection would walk through all of ``older``
+        again = new - missing
         known.update(zip(again, map(older.__getitem__, again)))
         self._count(again, known)
-        return new.difference(again)
+        return missing
 
     def _count(self, added: set, known: dict) -> None:
         self.known_bytes += sum(map(len, added)) + sum([len(known[k]) for k in added]) + ENTRY_BYTES * len(added)
@@ -98,21 +100,24 @@ class WordEncoder:
                 return True
         return False
 
-    def last_token(self, prefix: str, lasts: list[str], end: str = "") -> str:
-        """The last token of ``prefix``; ``lasts`` holds those of all shorter prefixes, the empty one first."""
-        made, fitting, n = self.made, self.fitting, len(prefix)
+    def last_token(self, word: str, n: int, lasts: list[str | None], end: str = "") -> str:
+        """The last token of ``word``'s first ``n`` characters; ``lasts`` keeps those of shorter prefixes once they are needed."""
+        made, fitting = self.made, self.fitting
         for at in range(n - self.longest if n > self.longest else 0, n):
-            token = prefix[at:] + end
+            token = word[at:n] + end
             if token in made:
                 if not at:
                     return token
-                pair = lasts[at], token
+                before = lasts[at]
+                if before is None:
+                    before = lasts[at] = self.last_token(word, at, lasts)
+                pair = before, token
                 fits = fitting.get(pair)
                 if fits is None:
                     fits = fitting[pair] = self.apart(*pair)
                 if fits:
                     return token
-        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
+        raise ValueError(f"no token of the vocabulary ends {word[:n]!r}")
 
     def encode_words(self, words: set[str]) -> None:
         """Add the encodings of ``words`` to ``self.words``. Sorted words visit their trie depth first."""
@@ -120,15 +125,17 @@ class WordEncoder:
         words = self._recall(words, self.words, self.older_words)
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word[:-1])))
-            del lasts[shared + 1:]
-            for n in range(shared + 1, len(word)):
-                lasts.append(self.last_token(word[:n], lasts))
+            lasts[shared + 1:] = [None] * (len(word) - shared - 1)
+            if len(word) > MAX_DEPTH:  # shortest prefixes first, so that no call waits for more than one other
+                for n in range(1, len(word)):
+                    lasts[n] = lasts[n] or self.last_token(word, n, lasts)
             before = word[:-1]
-            token = self.last_token(word, lasts, END)
+            token = self.last_token(word, len(word), lasts, END)
             tokens, at = [token], len(word) - len(token) + len(END)
             while at:
-                tokens.append(lasts[at])
-                at -= len(lasts[at])
+                token = lasts[at]
+                tokens.append(token)
+                at -= len(token)
             tokens.reverse()
             self.words[word] = b" ".join([self.ids[t] for t in tokens])
         self._count(words, self.words)

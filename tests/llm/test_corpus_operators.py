@@ -201,6 +201,19 @@ def test_encoding_equals_the_library(docs, rows):
         assert (r["n_tokens"], r["ids"], r["decoded"]) == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
 
 
+def test_encoding_of_words_looks_up_needed_prefixes_only():
+    """The long words are made up."""
+    path, rng = word_bpe.tokenizer_file(), random.Random(4)
+    library, encoder = Tokenizer.from_file(path), word_bpe.WordEncoder(path)
+    words, asked, find = ["because", "people"], [], encoder.last_token
+    encoder.last_token = lambda *a: asked.append(a) or find(*a)
+    encoder.encode_words(set(words))
+    assert len(asked) == len(words)  # each is a token of its own
+    words += ["".join(rng.choices("abcdeinorst", k=n)) for n in (1, 2, 99, 100, 101, 102, 5000)] + ["a" * 3000, "a" * 3001 + "b"]
+    encoder.encode_words(set(words))
+    assert [encoder.words[w].decode() for w in words] == [" ".join(map(str, library.encode(w).ids)) for w in words]
+
+
 def test_decoding_equals_the_library():
     path = word_bpe.tokenizer_file()
     library, encoder = Tokenizer.from_file(path), word_bpe.WordEncoder(path)
