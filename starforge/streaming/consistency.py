check_stream_consistency: decode the messages once for the batch build

Symptom: The batch build read and parsed all messages once for each of its five tables.
Evidence: With 140,000 messages the query read 2,078,117 rows, 700,000 of them for the five passes of the batch build.
Fix: The messages are decoded once into a copy on the executors' disks, with only the fields that the tables use. The copy is dropped once the batch measures are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1334 -> 1150 s, shuffle 2.36 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 54.87 -> 28.76 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4869 -> 3628 s, shuffle 15.47 -> 15.40 GB, spill 0.00 -> 0.00 GB, read 324.62 -> 174.01 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1462 -> 1100 s, shuffle 2.36 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 55.10 -> 28.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import functools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
+from starforge.session import ensure_checkpoint_dir
 from starforge.sources.messages import decoded_messages
-from starforge.streaming.star import DIMENSIONS, StreamStar, fact_converts, fact_present, fact_values, spec
+from starforge.streaming.star import DIMENSIONS, TABLE_FIELDS, StreamStar, fact_converts, fact_present, fact_values, spec
 
 MEASURES = {"dim_product": ("product_price",), "fact_sales": ("quantity", "total_amount")}
 
 
-def batch_tables(messages: DataFrame) -> dict[str, DataFrame]:
+def batch_tables(decoded: DataFrame) -> dict[str, DataFrame]:
     """The five tables in one go, without state: of each key, the values that appeared for the first time last."""
-    decoded = decoded_messages(messages, ("msg_seq",))
     tables = {}
     for name in DIMENSIONS:
         dim = spec(name)
@@ -34,8 +35,19 @@ def _measures(tables: dict[str, DataFrame], value: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, found)
 
 
+def batch_measures(messages: DataFrame) -> DataFrame:
+    """The measures of a batch build. All of its tables read one decoded copy, kept on the executors' disks meanwhile."""
+    ensure_checkpoint_dir(messages.sparkSession)
+    decoded = decoded_messages(messages, ("msg_seq",), TABLE_FIELDS).persist(StorageLevel.DISK_ONLY)
+    try:
+        decoded.count()  # makes the copy before the tables ask for it, all at once
+        return _measures(batch_tables(decoded), "batch_value").checkpoint()
+    finally:
+        decoded.unpersist()
+
+
 def check_stream(stream: StreamStar, messages: DataFrame) -> DataFrame:
     """Row counts and sums of the stored streaming tables next to those of a batch build, with OK or MISMATCH."""
     stored = {name: stream.dimension(name) for name in DIMENSIONS} | {"fact_sales": stream.fact()}
-    both = _measures(stored, "stream_value").join(_measures(batch_tables(messages), "batch_value"), ["table_name", "measure"])
+    both = _measures(stored, "stream_value").join(batch_measures(messages), ["table_name", "measure"])
     return both.withColumn("status", F.when(F.col("stream_value").eqNullSafe(F.col("batch_value")), "OK").otherwise("MISMATCH"))

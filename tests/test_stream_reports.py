@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.schemas import MESSAGE_SCHEMA
 from starforge.sources.messages import decoded_messages
 from starforge.streaming import star as streaming
-from starforge.streaming.consistency import check_stream
+from starforge.streaming.consistency import batch_measures, check_stream
 from starforge.streaming.late_sales import LateSales
 from starforge.streaming.product_history import ProductHistory
 from tests.test_streaming import _payload
@@ -94,3 +94,16 @@ def test_consistency_check_finds_a_lost_fact_row(spark):
 
     lost = {r.measure for r in check_stream(Lossy(spark, tables.root), messages).filter("status = 'MISMATCH'").collect()}
     assert {"row_count", "quantity"} <= lost
+
+
+def test_batch_build_decodes_each_message_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    messages = spark.createDataFrame(_topic(), MESSAGE_SCHEMA).withColumn("msg_value", F.udf(counted).asNondeterministic()("msg_value"))
+    assert len(batch_measures(messages).collect()) == 8
+    assert read.value == len(_topic())
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
